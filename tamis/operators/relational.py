@@ -171,16 +171,18 @@ def decode(df: DataFrame, col: str, lookup: DataFrame, code: str, label: str,
 
     ``on_missing='raise'`` fails, naming the first unknown code in ``order``
     (default: the code itself), before any row is returned; ``'null'`` keeps
-    the row with a null label. Codes are compared exactly.
+    the row with a null label. Codes are compared exactly; a null code is not
+    an unknown code and gets a null label.
     """
     out = out or label
     table = lookup.select(F.col(code).alias("_code"), F.col(label).alias(out))
     if on_missing == "raise":
-        unknown = (df.join(table, F.col(col).eqNullSafe(F.col("_code")), "left_anti")
+        unknown = (df.where(F.col(col).isNotNull())
+                   .join(table, F.col(col) == F.col("_code"), "left_anti")
                    .orderBy(*(order or [col])).select(col).limit(1).collect())
         if unknown:
             raise UnknownCodeError(f"unknown code {unknown[0][0]!r} in column {col!r}")
-    joined = df.join(small_side(table), F.col(col).eqNullSafe(F.col("_code")), "left")
+    joined = df.join(small_side(table), F.col(col) == F.col("_code"), "left")
     return joined.drop("_code")
 
 

@@ -149,11 +149,7 @@ def correlation_matrix(df: DataFrame, cols: list[str], a: str = "col_a", b: str
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
     for i, j in pairs:
         x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xb, yb = F.when(both, x), F.when(both, y)
-        n = F.count(xb)
-        cond = (n >= 2) & (F.var_pop(xb) > 0) & (F.var_pop(yb) > 0)
-        aggs.append(F.when(cond, F.corr(xb, yb)).alias(f"_r{i}_{j}"))
+        aggs.append(pearson(x, y).alias(f"_r{i}_{j}"))
     row = df.agg(*aggs)
     entries = []
     for i, j in pairs:
@@ -165,12 +161,30 @@ def correlation_matrix(df: DataFrame, cols: list[str], a: str = "col_a", b: str
     return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
+def pearson(x: Column, y: Column) -> Column:
+    """Pearson r over rows where both are present; null with fewer than two
+    such rows or a zero variance. Built on central moments (``covar_pop``,
+    ``var_pop``), which never divide by zero and stay accurate for large
+    values."""
+    both = x.isNotNull() & y.isNotNull()
+    xb, yb = F.when(both, x), F.when(both, y)
+    vx, vy = F.var_pop(xb), F.var_pop(yb)
+    r = F.try_divide(F.covar_pop(xb, yb), F.sqrt(vx * vy))
+    return F.when((F.count(xb) >= 2) & (vx > 0) & (vy > 0), r)
+
+
 def fit_line(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Least-squares line ``y = intercept + slope * x`` with n and r squared."""
+    """Least-squares line ``y = intercept + slope * x`` with n and r squared
+    (null slope and intercept when x has zero variance)."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-    return df.where(both).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope(yd, xd).alias("slope"),
-        F.regr_intercept(yd, xd).alias("intercept"),
-        F.when((F.var_pop(xd) > 0) & (F.var_pop(yd) > 0), F.pow(F.corr(xd, yd), 2)).alias("r2"))
+    stats = df.where(both).agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop(xd, yd).alias("_c"),
+        F.var_pop(xd).alias("_vx"), F.var_pop(yd).alias("_vy"),
+        F.avg(xd).alias("_mx"), F.avg(yd).alias("_my"))
+    slope = F.when(F.col("_vx") > 0, F.try_divide(F.col("_c"), F.col("_vx")))
+    return stats.select(
+        "n", slope.alias("slope"),
+        (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+        F.when((F.col("_vx") > 0) & (F.col("_vy") > 0),
+               F.try_divide(F.col("_c") * F.col("_c"), F.col("_vx") * F.col("_vy"))).alias("r2"))

@@ -1,14 +1,10 @@
-"""Shared fixtures: one local Spark session, the data folders, DuckDB checks."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 import time
-from collections import Counter
 
 import pytest
 
@@ -17,12 +13,6 @@ from tamis.session import build_session, ensure_checkpoint_dir
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = [
-    "text_lines", "listings", "people", "products", "ip_blocks", "country_ref",
-    "fx_rates", "wine_purchases", "posts", "follows", "web_pages", "customer",
-    "nation", "region", "supplier", "part", "orders", "lineitem",
-]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,51 +40,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duck_rows(sql: str, base_dir: str) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, decimal.Decimal):
-        return _norm(float(v), digits)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    return v
-
-
-def normalize(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def assert_matches_sql(df, sql: str, base_dir: str, digits: int = 9) -> None:
-    """The DataFrame equals the DuckDB result as a multiset of rows."""
-    got = normalize(df.collect(), digits)
-    want = normalize(duck_rows(sql, base_dir), digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Row
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 from tamis.operators import text as X
 from tamis.plans import corpus
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 from tamis.functions import cleaning as C
 from tamis.operators import ml as M
 from tamis.operators import stats as S

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 from tamis.functions import cleaning as C
 from tamis.functions.geo import ipv4_number
 from tamis.operators import relational as R

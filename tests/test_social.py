@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 from tamis.operators import graph as G
 from tamis.plans import social
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 from tamis.operators import graph as G
 from tamis.operators import pages as P
 from tamis.plans import web

@@ -7,7 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from sql_checks import assert_matches_sql
 from tamis.operators import dependencies as D
 from tamis.operators import relational as R
 from tamis.plans import wine
