@@ -12,8 +12,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.operators.relational import small_side
-
 
 def group_sum(df: DataFrame, keys: list[str], cols: Mapping[str, str] | list[str],
               count_as: str | None = None, zero_if_empty: bool = False) -> DataFrame:
@@ -95,12 +93,13 @@ def share_of_group(df: DataFrame, keys: list[str], col: str, total: str = "group
     """Each row with its group's total and its percentage of it.
 
     Group totals are one aggregation joined back, not a window, so a hot group
-    is not funnelled into one task: the totals table has one row per group and
-    is broadcast once its size is proven. The percentage is null for a zero
-    total.
+    is not funnelled into one task: the totals table has one row per group,
+    and adaptive execution broadcasts it once the aggregation has measured its
+    real size (a large one stays a shuffled join with skew splitting). The
+    percentage is null for a zero total.
     """
     totals = df.groupBy(*keys).agg(F.sum(col).alias(total))
-    joined = df.join(small_side(totals), keys, "left")
+    joined = df.join(totals, keys, "left")
     return joined.withColumn(
         pct, F.try_divide(F.col(col) * F.lit(100.0), F.col(total).cast("double")))
 

@@ -1,7 +1,9 @@
 """Relational operators: projections, filters, joins, semi/anti joins, division.
 
-Joins are declared with the DataFrame API and planned by Catalyst; a side is
-broadcast only through :func:`small_side`, which proves its size first.
+Joins are declared with the DataFrame API and planned by Catalyst. A lookup
+read from storage is broadcast only through :func:`small_side`, which proves
+its size first; a side derived by an aggregation is left to adaptive
+execution, which broadcasts it at run time only after measuring it.
 """
 
 from __future__ import annotations
@@ -130,7 +132,7 @@ def divide(facts: DataFrame, divisor: DataFrame, key: str, item: str) -> DataFra
     if n_items == 0:
         return keys.select(key).distinct()
     pairs = (keys.where(F.col(item).isNotNull()).select(key, item).distinct()
-             .join(small_side(items), item, "left_semi"))
+             .join(items, item, "left_semi"))
     return (pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") == n_items).select(key))
 

@@ -80,6 +80,15 @@ def clean_products(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return out.sparkSession.read.parquet(target)
 
 
+def product_term_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned products with one boolean ``term_<term>`` column per distinct ingredient term."""
+    from tamis.operators.text import term_flags
+    out = clean(_t(spark, base_dir, "products"), _t(spark, base_dir, "ip_blocks"),
+                _t(spark, base_dir, "country_ref"), _t(spark, base_dir, "fx_rates"))
+    return term_flags(out, "terms", ["product_id", "amount", "currency", "price_eur"],
+                      prefix="term_")
+
+
 def capital_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Great-circle distance of every unordered pair of reference capitals."""
     return E.pair_distances(_t(spark, base_dir, "country_ref"), "country", "capital_lat",

@@ -81,3 +81,19 @@ def test_terms_whole_words(spark):
     rows = df.select(F.array_sort(F.array_distinct(strip_terms("infos", ",:", products.INGREDIENT_STOP_TERMS)))
                      .alias("t")).collect()
     assert rows[0].t == ["candy", "milk", "sugar"] and rows[1].t is None
+
+
+def test_product_term_flags(spark, sf001):
+    out = products.product_term_flags(spark, sf001)
+    cols = [c for c in out.columns if c not in ("product_id", "amount", "currency", "price_eur")]
+    assert all(c.startswith("term_") for c in cols) and cols == sorted(cols)
+    cleaned = {r.product_id: set(r.terms) for r in products.clean_products(spark, sf001).collect()}
+    for r in out.collect():
+        assert {c.removeprefix("term_") for c in cols if r[c]} == cleaned[r.product_id]
+
+
+def test_term_flags_refuses_truncation(spark):
+    from tamis.operators.text import VocabularyTooLarge, term_flags
+    df = spark.createDataFrame([(1, ["a", "b", "c"])], "id long, t array<string>")
+    with pytest.raises(VocabularyTooLarge):
+        term_flags(df, "t", ["id"], max_terms=2)
