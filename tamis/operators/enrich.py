@@ -5,16 +5,19 @@ turned into one for each /16 block they cover, which makes the lookup an
 equi-join on that block plus a ``between`` test. A small gazetteer is
 inlined into the query as an array literal (its size is checked first), so
 the nearest point is an array expression evaluated per row with no join at
-all.
+all; a large one is searched exactly by a cell join in widening squares.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.geo import haversine_km
 from tamis.operators.relational import small_side
+from tamis.session import cut_lineage
 
 BLOCK_BITS = 16
 # Largest gazetteer inlined into a query for nearest-point search.
@@ -44,17 +47,17 @@ def range_lookup(df: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str,
 
 def nearest_point(df: DataFrame, lat: str, lon: str, places: DataFrame, key: str,
                   place_lat: str, place_lon: str, distance: str = "distance_km",
-                  nearest: str = "nearest") -> DataFrame:
+                  nearest: str = "nearest", inline_max_rows: int = INLINE_MAX_ROWS) -> DataFrame:
     """Each row with the nearest place (smallest haversine distance, ties to
-    the smaller key) and its distance.
+    the smaller key) and its distance; nulls when there are no places.
 
-    The places table must be small: it is checked to have at most
-    ``INLINE_MAX_ROWS`` rows and then inlined, so no join is planned.
+    A gazetteer proven to hold at most ``inline_max_rows`` rows is inlined as
+    an array literal, so no join is planned. A larger one is searched with
+    :func:`nearest_point_grid`, an exact cell join.
     """
-    count = places.limit(INLINE_MAX_ROWS + 1).count()
-    if count > INLINE_MAX_ROWS:
-        raise ValueError(f"gazetteer has more than {INLINE_MAX_ROWS} rows; "
-                         "partition it by region before a nearest-point search")
+    count = places.limit(inline_max_rows + 1).count()
+    if count > inline_max_rows:
+        return nearest_point_grid(df, lat, lon, places, key, place_lat, place_lon, distance, nearest)
     rows = places.select(key, place_lat, place_lon).collect()
     if not rows:
         return df.withColumn(distance, F.lit(None).cast("double")).withColumn(
@@ -68,6 +71,67 @@ def nearest_point(df: DataFrame, lat: str, lon: str, places: DataFrame, key: str
         "*", F.col("_best.d").alias(distance), F.col("_best.k").alias(nearest)).drop("_best")
 
 
+def nearest_point_grid(df: DataFrame, lat: str, lon: str, places: DataFrame, key: str,
+                       place_lat: str, place_lon: str, distance: str = "distance_km",
+                       nearest: str = "nearest", cell: float = 1.0, max_rounds: int = 16
+                       ) -> DataFrame:
+    """Exact nearest place for gazetteers too large to inline.
+
+    Places are keyed by cells of ``cell`` degrees. Round i joins every
+    unresolved point with the places in the square of cells reaching
+    2^i cells around its own (longitudes wrap at the date line). A point is
+    resolved when its best distance is below a lower bound for every place
+    outside the square: R times the latitude margin, and for the longitude
+    margin 2R asin(cos(phi_max) sin(margin / 2)), with phi_max the largest
+    absolute latitude the square touches, so high latitudes widen the search
+    instead of giving wrong answers. Each round's results are checkpointed.
+    """
+    n_lon = int(round(360.0 / cell))
+    n_lat = int(math.ceil(180.0 / cell))
+    R_KM = 6371.0
+    pl = cut_lineage(places.select(
+        F.col(key).alias("_k"), F.col(place_lat).alias("_pla"), F.col(place_lon).alias("_plo"))
+        .withColumn("_ci", F.floor((F.col("_pla") + 90.0) / cell).cast("int"))
+        .withColumn("_cj", F.pmod(F.floor((F.col("_plo") + 180.0) / cell).cast("int"), F.lit(n_lon))))
+    base = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
+    pending = base.select("_row", F.col(lat).alias("_la"), F.col(lon).alias("_lo")).where(
+        F.col("_la").isNotNull() & F.col("_lo").isNotNull())
+    found = []
+    for i in range(max_rounds):
+        span = 2 ** i
+        whole_lon = 2 * span + 1 >= n_lon
+        whole_lat = span * cell >= 180.0
+        dj = F.sequence(F.lit(0), F.lit(n_lon - 1)) if whole_lon else F.sequence(F.lit(-span), F.lit(span))
+        cells = (pending
+                 .withColumn("_di", F.explode(F.sequence(F.lit(-span), F.lit(span))))
+                 .withColumn("_ci", F.floor((F.col("_la") + 90.0) / cell).cast("int") + F.col("_di"))
+                 .where((F.col("_ci") >= 0) & (F.col("_ci") < n_lat))
+                 .withColumn("_dj", F.explode(dj))
+                 .withColumn("_cj", F.col("_dj") if whole_lon else F.pmod(
+                     F.floor((F.col("_lo") + 180.0) / cell).cast("int") + F.col("_dj"), F.lit(n_lon))))
+        scored = cells.join(pl, ["_ci", "_cj"]).select(
+            "_row", F.struct(haversine_km("_la", "_lo", "_pla", "_plo").alias("d"),
+                             F.col("_k").alias("k")).alias("_c"))
+        best = scored.groupBy("_row").agg(F.min("_c").alias("_b"))
+        margin = math.radians(span * cell)
+        lat_bound = F.lit(float("inf") if whole_lat else R_KM * margin)
+        phi_max = F.least(F.abs(F.col("_la")) + F.lit((span + 1) * cell), F.lit(90.0))
+        lon_bound = (F.lit(float("inf")) if whole_lon else
+                     F.lit(2 * R_KM) * F.asin(F.cos(F.radians(phi_max)) * F.lit(math.sin(margin / 2))))
+        judged = cut_lineage(pending.join(best, "_row", "left").withColumn(
+            "_ok", (F.col("_b.d") < F.least(lat_bound, lon_bound))
+            | (F.lit(whole_lon and whole_lat) & F.col("_b").isNotNull())))
+        found.append(judged.where("_ok").select("_row", F.col("_b.d").alias(distance),
+                                                 F.col("_b.k").alias(nearest)))
+        pending = judged.where("NOT _ok OR _ok IS NULL").select("_row", "_la", "_lo")
+        if whole_lon and whole_lat or pending.limit(1).count() == 0:
+            break
+    hits = found[0]
+    for f in found[1:]:
+        hits = hits.unionByName(f)
+    return base.join(hits, "_row", "left").drop("_row")
+
+
 def pair_distances(places: DataFrame, key: str, lat: str, lon: str,
                    a: str = "a", b: str = "b", distance: str = "distance_km") -> DataFrame:
     """Distance once per unordered pair of distinct places (``a < b``).
