@@ -196,3 +196,65 @@ def score_class(score: Column | str, cuts: tuple[float, ...] = SCORE_CLASS_CUTS)
     for i in reversed(range(len(cuts))):
         out = F.when(gap <= F.lit(cuts[i]), F.lit(i)).otherwise(out)
     return F.when(_c(score).isNull(), F.lit(None)).otherwise(out).cast("int")
+
+
+def fill_defaults(df, defaults: Mapping[str, object]):
+    """Per-column defaults for nulls (2, 0, empty text, ``unknown`` ...)."""
+    return df.fillna(dict(defaults))
+
+
+def money_currency(col: Column | str) -> Column:
+    """Currency of a price text: a leading sign (``$``, ``€``, ``£``) or a
+    trailing three-letter code (``12.5 USD``), upper-cased; null when absent."""
+    c = _c(col)
+    sign = F.regexp_extract(c, r"^\s*([$€£¥])", 1)
+    code = F.upper(F.regexp_extract(c, r"([A-Za-z]{3})\s*$", 1))
+    by_sign = (F.when(sign == "$", F.lit("USD")).when(sign == "€", F.lit("EUR"))
+               .when(sign == "£", F.lit("GBP")).when(sign == "¥", F.lit("JPY")))
+    return F.coalesce(by_sign, F.nullif(code, F.lit("")))
+
+
+def strip_pattern(col: Column | str, pattern: str) -> Column:
+    """Delete every match of a regular expression, then trim
+    (``11- `` code prefixes, ``[note]`` suffixes)."""
+    return F.trim(F.regexp_replace(_c(col), pattern, ""))
+
+
+def split_handle(col: Column | str) -> tuple[Column, Column]:
+    """``login (Full Name)`` split by position: the text before the first
+    `` (`` and the text between it and the last ``)`` (null when absent)."""
+    c = _c(col)
+    pos = F.instr(c, " (")
+    login = F.when(pos > 0, c.substr(F.lit(1), pos - 1)).otherwise(c)
+    close = F.length(c) - F.instr(F.reverse(c), ")") + 1
+    name = F.when((pos > 0) & (F.instr(c, ")") > 0) & (close >= pos + 2),
+                  c.substr(pos + 2, close - pos - 2))
+    return login, name
+
+
+def parse_time(col: Column | str, fmt: str | None = "yyyy/MM/dd") -> Column:
+    """Text in ``fmt`` as a timestamp, or epoch seconds when ``fmt`` is None;
+    null when unreadable."""
+    c = _c(col)
+    if fmt is None:
+        return F.timestamp_seconds(c.try_cast("long"))
+    return F.try_to_timestamp(c, F.lit(fmt))
+
+
+def map_array(col: Column | str, fn) -> Column:
+    """Apply ``fn`` to every element (token lengths, square roots ...)."""
+    return F.transform(_c(col), fn)
+
+
+def row_total(*cols: Column | str) -> Column:
+    """Sum across columns; null if any part is null."""
+    total = None
+    for c in cols:
+        total = _c(c) if total is None else total + _c(c)
+    return total
+
+
+def rate(numerator: Column | str, denominator: Column | str, per: float = 1.0) -> Column:
+    """``numerator / denominator * per`` (per 100,000 inhabitants, per km2 ...);
+    null when the denominator is zero or null."""
+    return F.try_divide(_c(numerator).cast("double") * F.lit(per), _c(denominator).cast("double"))

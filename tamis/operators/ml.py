@@ -161,3 +161,55 @@ def sparse_rows(df: DataFrame, key: str, vector: str, vocabulary: list[str], ter
 
 def label_column(col: str) -> Column:
     return F.col(col).cast("double").alias("label")
+
+
+def index_categories(df: DataFrame, cols: list[str], keep_unseen: bool = False) -> DataFrame:
+    """Index each column by descending frequency (ties by value) into
+    ``<col>_idx``; rows with values unseen at fit time are dropped unless
+    ``keep_unseen``, which gives them the extra last index."""
+    from pyspark.ml.feature import StringIndexer
+    indexer = StringIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols],
+                            handleInvalid="keep" if keep_unseen else "skip",
+                            stringOrderType="frequencyDesc")
+    return indexer.fit(df).transform(df)
+
+
+def one_hot(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Indicator vectors ``<col>_vec`` for indexed columns, last category kept."""
+    enc = OneHotEncoder(inputCols=cols, outputCols=[f"{c}_vec" for c in cols], dropLast=False)
+    return enc.fit(df).transform(df)
+
+
+def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
+    """Join vector and numeric columns into one feature vector."""
+    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
+
+
+def fit_linear(train: DataFrame, label: str = "label", features: str = "features",
+               reg: float = 0.01, mix: float = 0.8):
+    """Elastic-net linear regression (tolerance 1e-8, at most 1,000 iterations)."""
+    from pyspark.ml.regression import LinearRegression
+    return LinearRegression(featuresCol=features, labelCol=label, regParam=reg,
+                            elasticNetParam=mix, tol=1e-8, maxIter=1000).fit(train)
+
+
+def fit_forest_regressor(train: DataFrame, label: str = "label", features: str = "features",
+                         seed: int = 999):
+    """Random-forest regression with default settings and a fixed seed."""
+    from pyspark.ml.regression import RandomForestRegressor
+    return RandomForestRegressor(featuresCol=features, labelCol=label, seed=seed).fit(train)
+
+
+def fit_forest_classifier(train: DataFrame, label: str = "label", features: str = "features",
+                          seed: int = 999):
+    """Random-forest classification with default settings and a fixed seed."""
+    from pyspark.ml.classification import RandomForestClassifier
+    return RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed).fit(train)
+
+
+def tune(estimator, grid, evaluator, train: DataFrame, train_ratio: float = 0.7, seed: int = 999):
+    """Grid search with a hold-out; returns the fitted search, whose best
+    model respects the evaluator's direction (``isLargerBetter``)."""
+    from pyspark.ml.tuning import TrainValidationSplit
+    return TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
+                                trainRatio=train_ratio, seed=seed, parallelism=4).fit(train)

@@ -238,3 +238,49 @@ def test_nearest_grid_matches_inline(spark):
         assert grid[i][0] == k and abs(grid[i][1] - d) < 1e-6
     none = E.nearest_point_grid(gq, "lat", "lon", gp.limit(0), "k", "la", "lo", cell=30.0)
     assert none.where("nearest IS NOT NULL").count() == 0 and none.count() == gq.count()
+
+
+def test_more_column_functions(spark):
+    df = spark.createDataFrame([("zi882 (Jo (Ann) Doe)", "$5.20", "11- Ile de France", "2019/09/25",
+                                 "1569427200", "a bb ccc")],
+                               "cell string, money string, region string, reg string, seen string, t string")
+    login, name = C.split_handle("cell")
+    r = df.select(login.alias("login"), name.alias("name"),
+                  C.money_currency("money").alias("cur"),
+                  C.money_currency(F.lit("12.5 usd")).alias("cur2"),
+                  C.strip_pattern("region", r"^[0-9]+-\s*").alias("region"),
+                  C.parse_time("reg").alias("reg"), C.parse_time("seen", None).alias("seen"),
+                  C.map_array(F.split("t", " "), lambda w: F.length(w)).alias("lens"),
+                  C.row_total(F.lit(1), F.lit(2), F.lit(3)).alias("tot"),
+                  C.rate(F.lit(5), F.lit(0), 1e5).alias("zero")).first()
+    assert (r.login, r.name, r.cur, r.cur2, r.region) == ("zi882", "Jo (Ann) Doe", "USD", "USD",
+                                                          "Ile de France")
+    assert str(r.reg) == "2019-09-25 00:00:00" and str(r.seen) == "2019-09-25 16:00:00"
+    assert r.lens == [1, 2, 3] and r.tot == 6 and r.zero is None
+    solo = spark.createDataFrame([("solo",)], "cell string")
+    lg, nm = C.split_handle("cell")
+    assert tuple(solo.select(lg, nm).first()) == ("solo", None)
+    filled = C.fill_defaults(spark.createDataFrame([(None, None)], "a int, b string"),
+                             {"a": 2, "b": "unknown"}).first()
+    assert (filled.a, filled.b) == (2, "unknown")
+
+
+def test_ml_wrappers(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+    from tamis.operators import ml as M
+    rows = [(float(i), "a" if i % 2 else "b", 3.0 * i + (1.0 if i % 2 else 0.0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "x double, cat string, y double")
+    idx = M.index_categories(df, ["cat"])
+    enc = M.assemble(M.one_hot(idx, ["cat_idx"]), ["x", "cat_idx_vec"]).withColumnRenamed("y", "label")
+    lin = M.fit_linear(enc, reg=0.0, mix=0.0)
+    assert abs(lin.coefficients[0] - 3.0) < 1e-6
+    pred = lin.transform(enc)
+    assert M.rmse(pred) < 1e-6
+    lr = LinearRegression(tol=1e-8, maxIter=100)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 10.0]).build()
+    best = M.tune(lr, grid, RegressionEvaluator(metricName="rmse"), enc)
+    assert best.bestModel.getRegParam() == 0.0
+    forest = M.fit_forest_regressor(enc)
+    assert forest.getNumTrees == 20
