@@ -295,6 +295,30 @@ def listing_class_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred
 
 
+def listing_price_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly-price linear model with penalty and mixing chosen by a 70/30
+    hold-out search on training rows, refit on all of them and scored on the
+    held-out listings: ``(listing_id, label, prediction)``."""
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+    train, test = _split_prepared(spark, base_dir)
+    features = M.fit_features(train, CATEGORICAL, NUMERIC_FEATURES, VOCAB_SIZE)
+    tr = cut_lineage(features.transform(train).withColumn("label", F.col("weekly_price").cast("double")))
+    te = features.transform(test).withColumn("label", F.col("weekly_price").cast("double"))
+    lr = LinearRegression(tol=1e-8, maxIter=1000)
+    grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0])
+            .addGrid(lr.elasticNetParam, [0.2, 0.8]).build())
+    search = M.tune(lr, grid, RegressionEvaluator(metricName="rmse"), tr.select("features", "label"),
+                    0.7, SPLIT_SEED)
+    pred = cut_lineage(search.bestModel.transform(te).select("listing_id", "label", "prediction"))
+    best = search.bestModel
+    metrics = {"test_rmse": M.rmse(pred), "regParam": best.getRegParam(),
+               "elasticNetParam": best.getElasticNetParam()}
+    _save_outputs(spark, "listing_price_model_tuned", pred, metrics, best)
+    return pred
+
+
 def listing_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid search with a 70/30 hold-out for the price models; one row per
     model and parameter point with its validation RMSE and the best marked.

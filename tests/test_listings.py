@@ -119,3 +119,13 @@ def test_text_features_vocabulary(spark, sf001):
     terms = {r.term for r in rows.select("term").distinct().collect()}
     assert 0 < len(terms) <= L.VOCAB_SIZE
     assert not terms & set(M.stop_words())
+
+
+def test_tuned_price_model(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    pred = L.listing_price_model_tuned(spark, base)
+    _, test = L._split_prepared(spark, base)
+    assert pred.count() == test.count()
+    train, _ = L._split_prepared(spark, base)
+    mean = train.agg(F.avg("weekly_price")).first()[0]
+    assert M.rmse(pred) < M.rmse(pred.withColumn("prediction", F.lit(mean)))
