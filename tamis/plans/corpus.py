@@ -86,7 +86,7 @@ def corpus_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None =
     return files.read_lines(spark, target, glob="*.txt")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their names.
 WORD_COUNT_SQL = """
 SELECT word, count(*)::BIGINT AS n

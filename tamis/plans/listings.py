@@ -361,7 +361,7 @@ def listing_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
                                       "validation_rmse double, is_best boolean")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results stated in SQL (DuckDB) ---------------------------
 
 def _int_part_sql(c, default=None):
     core = (f"CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL "

@@ -104,7 +104,7 @@ def closest_capital_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_block_countries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Address blocks with country names; fails on a code missing from the reference."""
+    """Address blocks with country names; fails on a code missing from the country table."""
     blocks = _t(spark, base_dir, "ip_blocks")
     out = R.decode(blocks, "country", _t(spark, base_dir, "country_ref"), "country",
                    "country_name", order=["block_id"])

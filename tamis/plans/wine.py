@@ -323,7 +323,7 @@ def wine_candidate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(k, len(k)) for k in keys], _KEYS_SCHEMA)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the same results stated in SQL (DuckDB) ---------------------------
 
 _REL_SQL = {
     "wine": "SELECT DISTINCT nv, cru, degre, mill FROM wine_purchases WHERE nv IS NOT NULL",
