@@ -159,6 +159,20 @@ def sparse_rows(df: DataFrame, key: str, vector: str, vocabulary: list[str], ter
             .select(key, F.element_at(vocab, F.col("_i") + 1).alias(term), value))
 
 
+def sparse_pairs(df: DataFrame, key: str, counts: str, weights: str, vocabulary: list[str],
+                 term: str = "term", n: str = "n", weight: str = "tfidf") -> DataFrame:
+    """Two aligned vectors (term counts and their weights) as
+    ``(key, term, n, weight)`` rows for the terms present in each row."""
+    from pyspark.ml.functions import vector_to_array
+    vocab = F.array(*[F.lit(t) for t in vocabulary])
+    zipped = F.arrays_zip(vector_to_array(F.col(counts)).alias("c"),
+                          vector_to_array(F.col(weights)).alias("w"))
+    return (df.select(key, F.posexplode(zipped).alias("_i", "_z"))
+            .where(F.col("_z.c") != 0)
+            .select(key, F.element_at(vocab, F.col("_i") + 1).alias(term),
+                    F.col("_z.c").cast("int").alias(n), F.col("_z.w").alias(weight)))
+
+
 def label_column(col: str) -> Column:
     return F.col(col).cast("double").alias("label")
 

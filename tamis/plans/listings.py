@@ -191,12 +191,8 @@ def listing_text_features(spark: SparkSession, base_dir: str) -> DataFrame:
     vocab = M.top_terms(tokens, "_terms", VOCAB_SIZE)
     counted = M.term_count_model(vocab, "_terms", "_tf").transform(tokens)
     weighted = IDF(inputCol="_tf", outputCol="_tfidf").fit(counted).transform(counted)
-    weighted = weighted.withColumn("_doc", F.monotonically_increasing_id())
-    tf = M.sparse_rows(weighted, "_doc", "_tf", vocab, value="n")
-    tfidf = M.sparse_rows(weighted, "_doc", "_tfidf", vocab, value="tfidf")
-    ids = weighted.select("_doc", "listing_id")
-    return (tf.join(tfidf, ["_doc", "term"]).join(ids, "_doc")
-            .select("listing_id", "term", F.col("n").cast("int").alias("n"), "tfidf"))
+    # Counts and weights are read from the same row, so no row id or self-join is needed.
+    return M.sparse_pairs(weighted, "listing_id", "_tf", "_tfidf", vocab)
 
 
 def listing_category_index(spark: SparkSession, base_dir: str) -> DataFrame:
