@@ -143,22 +143,31 @@ def correlation_matrix(df: DataFrame, cols: list[str], a: str = "col_a", b: str
     """Pearson r for every ordered pair of columns (diagonal included), on rows
     where both are present; null with fewer than two such rows or zero variance.
 
-    All pairs are computed in one aggregation; the matrix is mirrored.
+    Each row is expanded into its column pairs (nulls dropped per pair) and
+    grouped by pair with four moment aggregates, combined per task before the
+    shuffle; the matrix is mirrored from the unordered pairs.
     """
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    for i, j in pairs:
-        x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs.append(pearson(x, y).alias(f"_r{i}_{j}"))
-    row = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        entries.append(F.struct(F.lit(cols[i]).alias(a), F.lit(cols[j]).alias(b),
-                                F.col(f"_r{i}_{j}").alias(r)))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias(a), F.lit(cols[i]).alias(b),
-                                    F.col(f"_r{i}_{j}").alias(r)))
-    return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    expanded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"),
+                 F.col(cols[i]).cast("double").alias("_x"), F.col(cols[j]).cast("double").alias("_y"))
+        for i, j in pairs])).alias("_p")).select("_p.*")
+    moments = (expanded.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+               .groupBy("_i", "_j")
+               .agg(F.count(F.lit(1)).alias("_n"), F.var_pop("_x").alias("_vx"),
+                    F.var_pop("_y").alias("_vy"), F.covar_pop("_x", "_y").alias("_c")))
+    rval = F.when((F.col("_n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+                  F.try_divide(F.col("_c"), F.sqrt(F.col("_vx") * F.col("_vy"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    per_pair = moments.select("_i", "_j", rval.alias("_r"))
+    all_pairs = df.sparkSession.createDataFrame(pairs, "_i int, _j int")
+    full = all_pairs.join(per_pair, ["_i", "_j"], "left")
+    both = full.select(F.explode(F.array(
+        F.struct(F.col("_i").alias("_a"), F.col("_j").alias("_b"), F.col("_r").alias("_r")),
+        F.struct(F.col("_j").alias("_a"), F.col("_i").alias("_b"), F.col("_r").alias("_r")))).alias("_e"))
+    out = both.select("_e.*").dropDuplicates(["_a", "_b"])
+    return out.select(F.element_at(names, F.col("_a") + 1).alias(a),
+                      F.element_at(names, F.col("_b") + 1).alias(b), F.col("_r").alias(r))
 
 
 def pearson(x: Column, y: Column) -> Column:
