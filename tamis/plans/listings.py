@@ -315,6 +315,29 @@ def listing_price_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred
 
 
+def listing_score_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mean-score random forest with depth and tree count chosen by a 70/30
+    hold-out search on training rows, refit on all of them and scored on the
+    held-out listings: ``(listing_id, label, prediction)``."""
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.ml.tuning import ParamGridBuilder
+    train, test = _split_prepared(spark, base_dir)
+    features = M.fit_features(train, CATEGORICAL, NUMERIC_FEATURES + ["weekly_price"], VOCAB_SIZE)
+    tr = cut_lineage(features.transform(train).withColumn("label", F.col("mean_score").cast("double")))
+    te = features.transform(test).withColumn("label", F.col("mean_score").cast("double"))
+    rf = RandomForestRegressor(seed=SPLIT_SEED)
+    grid = ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).addGrid(rf.numTrees, [10, 20]).build()
+    search = M.tune(rf, grid, RegressionEvaluator(metricName="rmse"), tr.select("features", "label"),
+                    0.7, SPLIT_SEED)
+    best = search.bestModel
+    pred = cut_lineage(best.transform(te).select("listing_id", "label", "prediction"))
+    metrics = {"test_rmse": M.rmse(pred), "maxDepth": best.getMaxDepth(),
+               "numTrees": best.getNumTrees}
+    _save_outputs(spark, "listing_score_model_tuned", pred, metrics)
+    return pred
+
+
 def listing_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid search with a 70/30 hold-out for the price models; one row per
     model and parameter point with its validation RMSE and the best marked.
