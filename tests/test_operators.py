@@ -284,3 +284,13 @@ def test_ml_wrappers(spark):
     assert best.bestModel.getRegParam() == 0.0
     forest = M.fit_forest_regressor(enc)
     assert forest.getNumTrees == 20
+
+
+def test_coded_counts_equal_raw_counts(spark, odd):
+    from itertools import combinations
+    cols = ["cru", "dates", "degre", "lieu", "mill", "nb", "nom", "nv", "prenom", "qte", "region", "type"]
+    df = spark.read.parquet(f"{odd}/wine_purchases.parquet").select(*cols)
+    sets = [s for k in (1, 2) for s in combinations(cols, k)]
+    coded = D.group_counts(D.distinct_rows(df, cols, encode=True), sets, cols)
+    raw = D.group_counts(D.distinct_rows(df, cols, encode=False), sets, cols)
+    assert coded == raw
