@@ -291,51 +291,58 @@ def listing_class_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred
 
 
-def listing_price_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The weekly-price linear model with penalty and mixing chosen by a 70/30
-    hold-out search on training rows, refit on all of them and scored on the
-    held-out listings: ``(listing_id, label, prediction)``."""
+def _tuned(spark: SparkSession, base_dir: str, name: str, label: str, numeric: list[str],
+           estimator, grid, model_params: list[str], save_model: bool) -> DataFrame:
+    """Hold-out search (70/30) on training rows, best model refit on all of
+    them and scored on the held-out listings: ``(listing_id, label, prediction)``."""
     from pyspark.ml.evaluation import RegressionEvaluator
+    train, test = _split_prepared(spark, base_dir)
+    features = M.fit_features(train, CATEGORICAL, numeric, VOCAB_SIZE)
+    tr = cut_lineage(features.transform(train).withColumn("label", F.col(label).cast("double")))
+    te = features.transform(test).withColumn("label", F.col(label).cast("double"))
+    search = M.tune(estimator, grid, RegressionEvaluator(metricName="rmse"),
+                    tr.select("features", "label"), 0.7, SPLIT_SEED)
+    best = search.bestModel
+    pred = cut_lineage(best.transform(te).select("listing_id", "label", "prediction"))
+    metrics = {"test_rmse": M.rmse(pred)}
+    metrics.update({p: best.getOrDefault(p) for p in model_params})
+    _save_outputs(spark, name, pred, metrics, best if save_model else None)
+    return pred
+
+
+def listing_price_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly-price linear model with penalty and mixing chosen by the
+    hold-out search, scored on the held-out listings."""
     from pyspark.ml.regression import LinearRegression
     from pyspark.ml.tuning import ParamGridBuilder
-    train, test = _split_prepared(spark, base_dir)
-    features = M.fit_features(train, CATEGORICAL, NUMERIC_FEATURES, VOCAB_SIZE)
-    tr = cut_lineage(features.transform(train).withColumn("label", F.col("weekly_price").cast("double")))
-    te = features.transform(test).withColumn("label", F.col("weekly_price").cast("double"))
     lr = LinearRegression(tol=1e-8, maxIter=1000)
     grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0])
             .addGrid(lr.elasticNetParam, [0.2, 0.8]).build())
-    search = M.tune(lr, grid, RegressionEvaluator(metricName="rmse"), tr.select("features", "label"),
-                    0.7, SPLIT_SEED)
-    pred = cut_lineage(search.bestModel.transform(te).select("listing_id", "label", "prediction"))
-    best = search.bestModel
-    metrics = {"test_rmse": M.rmse(pred), "regParam": best.getRegParam(),
-               "elasticNetParam": best.getElasticNetParam()}
-    _save_outputs(spark, "listing_price_model_tuned", pred, metrics, best)
-    return pred
+    return _tuned(spark, base_dir, "listing_price_model_tuned", "weekly_price", NUMERIC_FEATURES,
+                  lr, grid, ["regParam", "elasticNetParam"], save_model=True)
+
+
+def listing_price_forest_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly-price random forest with depth and tree count chosen by the
+    hold-out search (and scored on its own predictions), held-out listings."""
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.ml.tuning import ParamGridBuilder
+    rf = RandomForestRegressor(seed=SPLIT_SEED)
+    grid = ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).addGrid(rf.numTrees, [10, 20]).build()
+    return _tuned(spark, base_dir, "listing_price_forest_tuned", "weekly_price", NUMERIC_FEATURES,
+                  rf, grid, ["maxDepth", "numTrees"], save_model=False)
 
 
 def listing_score_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The mean-score random forest with depth and tree count chosen by a 70/30
-    hold-out search on training rows, refit on all of them and scored on the
-    held-out listings: ``(listing_id, label, prediction)``."""
-    from pyspark.ml.evaluation import RegressionEvaluator
+    """The mean-score random forest with depth and tree count chosen by the
+    hold-out search, scored on the held-out listings."""
     from pyspark.ml.regression import RandomForestRegressor
     from pyspark.ml.tuning import ParamGridBuilder
-    train, test = _split_prepared(spark, base_dir)
-    features = M.fit_features(train, CATEGORICAL, NUMERIC_FEATURES + ["weekly_price"], VOCAB_SIZE)
-    tr = cut_lineage(features.transform(train).withColumn("label", F.col("mean_score").cast("double")))
-    te = features.transform(test).withColumn("label", F.col("mean_score").cast("double"))
     rf = RandomForestRegressor(seed=SPLIT_SEED)
     grid = ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).addGrid(rf.numTrees, [10, 20]).build()
-    search = M.tune(rf, grid, RegressionEvaluator(metricName="rmse"), tr.select("features", "label"),
-                    0.7, SPLIT_SEED)
-    best = search.bestModel
-    pred = cut_lineage(best.transform(te).select("listing_id", "label", "prediction"))
-    metrics = {"test_rmse": M.rmse(pred), "maxDepth": best.getMaxDepth(),
-               "numTrees": best.getNumTrees}
-    _save_outputs(spark, "listing_score_model_tuned", pred, metrics)
-    return pred
+    return _tuned(spark, base_dir, "listing_score_model_tuned", "mean_score",
+                  NUMERIC_FEATURES + ["weekly_price"], rf, grid, ["maxDepth", "numTrees"],
+                  save_model=False)
 
 
 def listing_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:

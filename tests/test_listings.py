@@ -140,3 +140,12 @@ def test_tuned_score_model(spark, data_root):
     assert M.rmse(pred) < M.rmse(pred.withColumn("prediction", F.lit(mean)))
     lo, hi = train.agg(F.min("mean_score"), F.max("mean_score")).first()
     assert pred.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
+
+
+def test_tuned_price_forest(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    pred = L.listing_price_forest_tuned(spark, base)
+    train, test = L._split_prepared(spark, base)
+    assert pred.count() == test.count()
+    mean = train.agg(F.avg("weekly_price")).first()[0]
+    assert M.rmse(pred) < M.rmse(pred.withColumn("prediction", F.lit(mean)))
