@@ -130,3 +130,33 @@ def test_promote_keeps_snapshot(spark, sf0001):
     diff = current.exceptAll(old).count()
     assert diff == changed
     assert spark.table("t_client").count() == old.count()
+
+
+def test_normalize_rejoins_to_ledger(spark):
+    # Invented ledger rows that satisfy every intended dependency.
+    cols = ("line_no long, nv long, cru string, degre double, mill int, dates string, lieu string, "
+            "qte long, nb long, nom string, prenom string, type string, region string")
+    wines = {1: ("Cru A", 12.0, 1980), 2: ("Cru B", 13.5, 1990)}
+    clients = {7: ("Nom7", "P7", "petit"), 8: ("Nom8", None, "gros")}
+    places = {"Lieu1": "Reg1", "Lieu2": "Reg2"}
+    sales = [(1, 7, "2020-01-01", "Lieu1", 5), (1, 7, "2020-01-01", "Lieu1", 5),
+             (2, 8, "2020-02-01", "Lieu2", None), (2, 7, "2020-03-01", "Lieu1", 3),
+             (None, 7, "2020-04-01", "Lieu2", 1)]
+    rows = []
+    for i, (nv, nb, d, lieu, q) in enumerate(sales, start=1):
+        w = wines.get(nv, ("Cru X", 11.0, 2000))
+        c = clients[nb]
+        rows.append((i, nv, *w, d, lieu, q, nb, *c, places[lieu]))
+    led = spark.createDataFrame(rows, cols)
+    rel = wine.relations(led)
+    joined = R.natural_join(R.natural_join(R.natural_join(rel["sale"], rel["wine"]), rel["client"]),
+                            rel["place"]).select(*wine.LEDGER_COLUMNS)
+    want = (led.where("nv IS NOT NULL AND nb IS NOT NULL AND dates IS NOT NULL AND lieu IS NOT NULL")
+            .select(*wine.LEDGER_COLUMNS).distinct())
+    assert sorted(joined.collect()) == sorted(want.collect())
+
+
+def test_place_shares_sum_to_100(spark, sf001):
+    out = wine.place_share_of_region(spark, sf001)
+    sums = out.where("qte_region <> 0").groupBy("region").agg(F.sum("pct").alias("s")).collect()
+    assert sums and all(abs(r.s - 100.0) < 1e-9 for r in sums)
