@@ -294,3 +294,21 @@ def test_coded_counts_equal_raw_counts(spark, odd):
     coded = D.group_counts(D.distinct_rows(df, cols, encode=True), sets, cols)
     raw = D.group_counts(D.distinct_rows(df, cols, encode=False), sets, cols)
     assert coded == raw
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_results_do_not_depend_on_partitions(spark, sf001, parts):
+    posts = spark.read.parquet(f"{sf001}/posts.parquet").repartition(parts)
+    follows = spark.read.parquet(f"{sf001}/follows.parquet").repartition(parts)
+    base_posts = spark.read.parquet(f"{sf001}/posts.parquet")
+    base_follows = spark.read.parquet(f"{sf001}/follows.parquet")
+    assert sorted(G.most_liked(posts, follows).collect()) == sorted(
+        G.most_liked(base_posts, base_follows).collect())
+    led = spark.read.parquet(f"{sf001}/wine_purchases.parquet")
+    order = [O.nulls_last("dates"), F.col("dates"), F.col("line_no")]
+    a = O.keep_first(led.repartition(parts), ["nb"], order, ["line_no"]).collect()
+    b = O.keep_first(led, ["nb"], order, ["line_no"]).collect()
+    assert sorted(a) == sorted(b)
+    ids_a = O.assign_ids(led.select("line_no", "dates").repartition(parts), order, out="i").collect()
+    ids_b = O.assign_ids(led.select("line_no", "dates"), order, out="i").collect()
+    assert sorted(ids_a) == sorted(ids_b)
