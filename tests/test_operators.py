@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -308,7 +309,7 @@ def test_results_do_not_depend_on_partitions(spark, sf001, parts):
     order = [O.nulls_last("dates"), F.col("dates"), F.col("line_no")]
     a = O.keep_first(led.repartition(parts), ["nb"], order, ["line_no"]).collect()
     b = O.keep_first(led, ["nb"], order, ["line_no"]).collect()
-    assert sorted(a) == sorted(b)
+    assert Counter(map(tuple, a)) == Counter(map(tuple, b))
     ids_a = O.assign_ids(led.select("line_no", "dates").repartition(parts), order, out="i").collect()
     ids_b = O.assign_ids(led.select("line_no", "dates"), order, out="i").collect()
-    assert sorted(ids_a) == sorted(ids_b)
+    assert Counter(map(tuple, ids_a)) == Counter(map(tuple, ids_b))
