@@ -57,3 +57,17 @@ def test_reply_counts_include_missing_parents(spark):
     RN.run_to_completion(jobs.start_reply_counts(spark, landing, s, result, ckpt, 1))
     got = {r.parent_id: r.n_replies for r in jobs.reply_count_result(spark, result).collect()}
     assert got == {1: 2, 99: 1}
+
+
+def test_replayed_batch_is_not_counted_twice(spark):
+    root = _root(spark)
+    result = f"{root}/result"
+    write = RN._batch_writer(result)
+    first = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n long")
+    write(first, 0)
+    later = spark.createDataFrame([("a", 5)], "word string, n long")
+    write(later, 1)
+    # Batch 1 is delivered again after a failure, with the same totals.
+    write(later, 1)
+    got = {r.word: r.n for r in jobs.word_count_result(spark, result).collect()}
+    assert got == {"a": 5, "b": 1}
