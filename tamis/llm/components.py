@@ -1,0 +1,35 @@
+"""Connected components of links that live in Spark, at any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tamis.llm.common import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it can reach, for links ``a``, ``b``.
+
+    Each round ties every node's neighbours to the smallest of them, first the
+    larger neighbours, then the smaller ones, until nothing changes. Stars so
+    grow together in a number of rounds that follows the logarithm of the
+    longest path. Minima are combined before each shuffle, so a node with very
+    many links sends one row per task, and no link ever reaches the driver.
+    """
+    low, high = F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")
+    tied = stored(links.where("a <> b").select(high, low).distinct(), "links")
+    before = None
+    while True:
+        state = tied.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return (tied.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .unionByName(tied.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+        before = state
+        both = tied.unionByName(tied.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(least.select("a", F.col("m").alias("b"))))
+        tied = stored(small.distinct(), "links")
