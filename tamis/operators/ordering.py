@@ -89,13 +89,11 @@ def assign_ids(df: DataFrame, order: list[Column | str], out: str = "id", start:
     ordered = cut_lineage(ordered)
     sizes = sorted((r["_pid"], r["n"]) for r in
                    ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, start
+    if not sizes:
+        return ordered.drop("_pid", "_pos").withColumn(out, F.lit(None).cast("bigint"))
+    offsets, running = [0] * (sizes[-1][0] + 1), start
     for pid, n in sizes:
         offsets[pid] = running
         running += n
-    if not offsets:
-        return ordered.drop("_pid", "_pos").withColumn(out, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for kv in offsets.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return (ordered.withColumn(out, (F.element_at(offset_map, F.col("_pid")) + F.col("_pos"))
-                               .cast("bigint"))
-            .drop("_pid", "_pos"))
+    before = F.get(F.lit(offsets), F.col("_pid"))
+    return (ordered.withColumn(out, (before + F.col("_pos")).cast("bigint")).drop("_pid", "_pos"))

@@ -11,6 +11,7 @@ explicitly.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -20,12 +21,15 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tamis",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session tuned for these jobs: UTC, adaptive execution, no UI."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session tuned for these jobs: UTC, adaptive execution, no UI.
+
+    The number of shuffle partitions stays as the cluster sets it unless one
+    is given: adaptive execution merges small partitions but never adds any.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -35,6 +39,8 @@ def build_session(master: str = "local[*]", app_name: str = "tamis",
         .config("spark.driver.extraJavaOptions", "-Duser.language=en -Duser.country=US")
         .config("spark.executor.extraJavaOptions", "-Duser.language=en -Duser.country=US")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -87,6 +93,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the executors this package, so that Python tasks can import it.
+
+    Nothing needs to be installed on the workers, and the driver may start in
+    any folder. The package is added once per application.
+    """
+    application = spark.sparkContext.applicationId
+    if application in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent, name = os.path.split(package)
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="tamis-code-"), name), "zip",
+                                  parent, name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(application)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
