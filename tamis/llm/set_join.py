@@ -61,15 +61,15 @@ def set_features(docs: DataFrame, loads: np.ndarray) -> DataFrame:
 
     Two sets of similarity 0.8 differ by at most a fifth of either. Among the
     rarest fifth and two more of its shingles, each set so has two in common
-    with the other. ``lists`` estimates the length of their inverted lists and
-    ``rarity`` how unusual the text's shingles are.
+    with the other. ``frequent`` counts those among them that many texts hold,
+    and ``rarity`` says how unusual the text's shingles are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(loads)
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads, usual = shared.value, shared.value.mean()
         for batch in batches(source):
-            size, mark, rare, lists, rarity = [], [], [], [], []
+            size, mark, rare, frequent, rarity = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 found = np.unique(shingle_hashes(text))
                 load = loads[(found % np.uint64(_CELLS)).astype(np.int64)]
@@ -77,30 +77,33 @@ def set_features(docs: DataFrame, loads: np.ndarray) -> DataFrame:
                 size.append(len(found))
                 mark.append(np.add.reduce(mix(found ^ np.uint64(0x5BF03635))) if len(found) else np.uint64(0))
                 rare.append(found[first].tobytes())
-                lists.append(float(np.maximum(load[first] - usual, 0).sum()))
+                frequent.append(int((load[first] > 2 * usual + 50).sum()))
                 rarity.append(-float(np.minimum(load, 4 * usual + 100).mean()) if len(found) else 0.0)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "size": pa.array(size, pa.int32()),
                 "mark": signed(np.array(mark, np.uint64)), "rare": pa.array(rare, pa.binary()),
-                "lists": lists, "rarity": pa.array(rarity, pa.float32())})
+                "frequent": pa.array(frequent, pa.int32()), "rarity": pa.array(rarity, pa.float32())})
 
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id bigint, size int, mark bigint, rare binary, lists double, rarity float")
+        read, "doc_id bigint, size int, mark bigint, rare binary, frequent int, rarity float")
 
 
 def size_border(sets: DataFrame) -> int:
-    """The set size from which inverted lists cost less than subsets."""
+    """The set size from which inverted lists cost less than subsets.
+
+    A subset costs one row. An entry of an inverted list costs one row too, and
+    ten more where a frequent shingle makes it meet others by chance, which
+    subsets of two hardly do.
+    """
     step = F.floor(F.log2(F.greatest("size", F.lit(1))) * 8)
-    rows = sorted((r["step"], r["n"], r["lists"]) for r in sets.groupBy(step.alias("step")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("lists").alias("lists")).collect())
-    border, least = 5, None
-    for at in range(19, 19 + 8 * 12):
-        size = 2 ** (at / 8)
-        cost = sum(n * (2 ** (s / 8) / 5 + 2) * (2 ** (s / 8) / 5 + 1) / 2 for s, n, _ in rows if s < at)
-        cost += sum(n * (2 ** (s / 8) / 5 + 1) + lists for s, n, lists in rows if 2 ** (s / 8) >= 0.8 * size)
-        if least is None or cost < least:
-            border, least = int(size), cost
-    return border
+    rows = [(2 ** (r["step"] / 8), r["n"], r["frequent"]) for r in sets.groupBy(step.alias("step")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("frequent").alias("frequent")).collect()]
+
+    def cost(border: float) -> float:
+        subsets = sum(n * (size / 5 + 2) * (size / 5 + 1) / 2 for size, n, _ in rows if size < border)
+        return subsets + sum(n * (size / 5 + 1) + 10 * often for size, n, often in rows if size >= 0.8 * border)
+
+    return int(min((5 * 2 ** (k / 8) for k in range(80)), key=cost))
 
 
 def signature_keys(sets: DataFrame, border: int) -> DataFrame:
