@@ -23,6 +23,7 @@ from tamis.llm.components import connected_components
 
 _CELLS = 1 << 18
 _BLOCK = 1 << 12
+_PARITY = 1024
 _KEYS = "key bigint, node bigint, size int, rarity float"
 
 
@@ -62,14 +63,15 @@ def set_features(docs: DataFrame, loads: np.ndarray) -> DataFrame:
     Two sets of similarity 0.8 differ by at most a fifth of either. Among the
     rarest fifth and two more of its shingles, each set so has two in common
     with the other. ``frequent`` counts those among them that many texts hold,
-    and ``rarity`` says how unusual the text's shingles are.
+    and ``rarity`` says how unusual the text's shingles are. ``parity`` has one
+    bit for each of 1024 cells: whether an odd number of shingles falls into it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(loads)
 
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads, usual = shared.value, shared.value.mean()
         for batch in batches(source):
-            size, mark, rare, frequent, rarity = [], [], [], [], []
+            size, mark, rare, frequent, rarity, parity = [], [], [], [], [], []
             for text in batch["text"].to_pylist():
                 found = np.unique(shingle_hashes(text))
                 load = loads[(found % np.uint64(_CELLS)).astype(np.int64)]
@@ -77,15 +79,18 @@ def set_features(docs: DataFrame, loads: np.ndarray) -> DataFrame:
                 size.append(len(found))
                 mark.append(np.add.reduce(mix(found ^ np.uint64(0x5BF03635))) if len(found) else np.uint64(0))
                 rare.append(found[first].tobytes())
+                cells = np.bincount((found % np.uint64(_PARITY)).astype(np.int64), minlength=_PARITY)
+                parity.append(np.packbits((cells & 1).astype(bool)).tobytes())
                 frequent.append(int((load[first] > 2 * usual + 50).sum()))
                 rarity.append(-float(np.minimum(load, 4 * usual + 100).mean()) if len(found) else 0.0)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "size": pa.array(size, pa.int32()),
                 "mark": signed(np.array(mark, np.uint64)), "rare": pa.array(rare, pa.binary()),
-                "frequent": pa.array(frequent, pa.int32()), "rarity": pa.array(rarity, pa.float32())})
+                "frequent": pa.array(frequent, pa.int32()), "rarity": pa.array(rarity, pa.float32()),
+                "parity": pa.array(parity, pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id bigint, size int, mark bigint, rare binary, frequent int, rarity float")
+        read, "doc_id bigint, size int, mark bigint, rare binary, frequent int, rarity float, parity binary")
 
 
 def size_border(sets: DataFrame) -> int:
@@ -153,6 +158,29 @@ def shared_keys(keys: DataFrame) -> DataFrame:
         pair, "key bigint, node bigint, size int, centre bigint, centre_size int")
 
 
+def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets can be similar by their parities.
+
+    Where the parities of two sets differ in n cells, the sets differ in n
+    shingles at least; sets of similarity 0.8 differ in a ninth of their joint
+    size at most. So this drops no similar pair, and it spares most others the
+    reading of their texts.
+    """
+    def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            if not batch.num_rows:
+                continue
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in "xy")
+            apart = np.bitwise_count(x ^ y).sum(axis=1)
+            keep = 9 * apart <= batch["size"].to_numpy()
+            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"]}).filter(pa.array(keep))
+
+    side = sets.select("node", "size", "parity")
+    both = (pairs.join(side.toDF("a", "m", "x"), "a").join(side.toDF("b", "n", "y"), "b")
+            .select("a", "b", (F.col("m") + F.col("n")).alias("size"), "x", "y"))
+    return both.mapInArrow(compare, "a bigint, b bigint")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose shingle sets have a similarity of 0.8 or more."""
     def sets(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,14 +217,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     features = stored(set_features(docs, shingle_loads(docs)), "sets")
     classes = stored(features.where("size > 0").groupBy("size", "mark").agg(F.min("doc_id").alias("node")), "classes")
-    sets = features.join(classes.select("node"), features["doc_id"] == classes["node"], "left_semi")
-    keys = signature_keys(sets.withColumnRenamed("doc_id", "node"), size_border(features))
+    sets = features.withColumnRenamed("doc_id", "node").join(classes.select("node", "size", "mark"),
+                                                             ["node", "size", "mark"], "left_semi")
+    keys = signature_keys(sets, size_border(features))
     met = stored(shared_keys(keys), "shared")
     close = 5 * F.least("size", "centre_size") >= 4 * F.greatest("size", "centre_size")
     stars = met.where(close & (F.col("node") != F.col("centre"))).select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     texts = docs.where("doc_id is not null")
-    links = similar_pairs(stored(stars, "stars"), texts)
+    links = similar_pairs(stored(possible_pairs(stars, sets), "stars"), texts)
     groups_of = stored(connected_components(links), "groups")
 
     members = met.select("key", "node", "size").unionByName(
@@ -210,7 +239,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .where("a.component < b.component and 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)")
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    more = similar_pairs(stored(rest, "rest"), texts)
+    more = similar_pairs(stored(possible_pairs(rest, sets), "rest"), texts)
     final = connected_components(links.unionByName(more))
     classes = classes.join(final, "node", "left").select("size", "mark", F.coalesce("component", "node").alias("component"))
     return (features.select("doc_id", "size", "mark").join(classes, ["size", "mark"], "left")
