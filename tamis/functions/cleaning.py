@@ -27,9 +27,19 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Epoch seconds of the years 1 to 9999, the range of a timestamp.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
 def to_double(col: Column | str) -> Column:
-    """Text read as a number, null when unreadable."""
-    return _c(col).try_cast("double")
+    """Text read as a number, null when unreadable.
+
+    Only decimal digits with a sign, a point and an exponent count: a type
+    suffix (``12d``) or a word (``nan``, ``infinity``) is no number.
+    """
+    c = _c(col)
+    return F.when(c.cast("string").rlike(NUMBER), c.try_cast("double"))
 
 
 def to_int_part(col: Column | str, default: int | None = None) -> Column:
@@ -45,15 +55,15 @@ def clean_number(col: Column | str, sentinels: tuple[str, ...] = ("nc", "-", "na
     c = F.trim(_c(col))
     stripped = F.regexp_replace(c, r"[\s  ]", "")
     is_sentinel = F.lower(c).isin([s.lower() for s in sentinels])
-    return F.when(is_sentinel, F.lit(None)).otherwise(stripped.try_cast("double"))
+    return F.when(is_sentinel, F.lit(None)).otherwise(to_double(stripped))
 
 
 def parse_dollars(col: Column | str) -> Column:
     """Dollar amount of ``$55.18`` or of ``€32,99`` (comma as decimal mark, x 1.10)."""
     c = _c(col)
-    dollars = F.when(c.startswith("$"), F.substring(c, 2, 1 << 30).try_cast("double"))
+    dollars = F.when(c.startswith("$"), to_double(F.substring(c, 2, 1 << 30)))
     euros = F.when(c.startswith("€"),
-                   F.regexp_replace(F.substring(c, 2, 1 << 30), ",", ".").try_cast("double")
+                   to_double(F.regexp_replace(F.substring(c, 2, 1 << 30), ",", "."))
                    * F.lit(EURO_TO_DOLLAR))
     return F.coalesce(dollars, euros)
 
@@ -158,9 +168,9 @@ def parse_date(col: Column | str, fmt: str = "yyyy/MM/dd") -> Column:
 
 
 def epoch_seconds(col: Column | str) -> Column:
-    """Epoch seconds (text) as a UTC timestamp; null when not an integer."""
+    """Epoch seconds (text) as a UTC timestamp; null when not an integer or beyond year 9999."""
     secs = _c(col).try_cast("long")
-    return F.timestamp_seconds(secs)
+    return F.timestamp_seconds(F.when(secs.between(FIRST_SECOND, LAST_SECOND), secs))
 
 
 def inactive_since(last_seen: Column | str, as_of, days: int = 365) -> Column:
@@ -237,7 +247,7 @@ def parse_time(col: Column | str, fmt: str | None = "yyyy/MM/dd") -> Column:
     null when unreadable."""
     c = _c(col)
     if fmt is None:
-        return F.timestamp_seconds(c.try_cast("long"))
+        return epoch_seconds(c)
     return F.try_to_timestamp(c, F.lit(fmt))
 
 

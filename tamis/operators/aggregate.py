@@ -12,6 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamis.operators.relational import join_groups
+
 
 def group_sum(df: DataFrame, keys: list[str], cols: Mapping[str, str] | list[str],
               count_as: str | None = None, zero_if_empty: bool = False) -> DataFrame:
@@ -99,7 +101,7 @@ def share_of_group(df: DataFrame, keys: list[str], col: str, total: str = "group
     percentage is null for a zero total.
     """
     totals = df.groupBy(*keys).agg(F.sum(col).alias(total))
-    joined = df.join(totals, keys, "left")
+    joined = join_groups(df, totals, keys, "left")
     return joined.withColumn(
         pct, F.try_divide(F.col(col) * F.lit(100.0), F.col(total).cast("double")))
 

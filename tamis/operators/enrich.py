@@ -1,83 +1,59 @@
 """Enrichment joins: address ranges, nearest reference point, currencies.
 
 Range and nearest-point lookups are not equi-joins. Address ranges are
-turned into one for each /16 block they cover, which makes the lookup an
-equi-join on that block plus a ``between`` test. A small gazetteer is
-inlined into the query as an array literal (its size is checked first), so
-the nearest point is an array expression evaluated per row with no join at
-all; a large one is searched exactly by a cell join in widening squares.
+cut into disjoint pieces per /16 block, which makes the lookup one equi-join
+on that block plus a ``between`` test. The nearest point is found
+exactly by a cell join in widening squares.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.geo import haversine_km
-from tamis.operators.relational import small_side
 from tamis.session import cut_lineage
 
 BLOCK_BITS = 16
-# Largest gazetteer inlined into a query for nearest-point search.
-INLINE_MAX_ROWS = 10_000
 
 
 def range_lookup(df: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str,
                  payload: list[str], tie: str, out_prefix: str = "") -> DataFrame:
     """For each row, the payload of the range ``lo <= value <= hi`` with the smallest ``tie``.
 
-    Rows with a null value or no matching range get nulls. Ranges are
-    expanded to the 2^16-address blocks they touch, then joined on the block.
+    Rows with a null value or no matching range get nulls. The ranges are first
+    cut into disjoint pieces within blocks of 2^16 values, each with the payload
+    of its winning range. Every row then meets one piece at most in one join.
     """
-    expanded = (ranges.select(lo, hi, tie, *payload)
-                .withColumn("_blk", F.explode(F.sequence(F.shiftright(F.col(lo), BLOCK_BITS),
-                                                         F.shiftright(F.col(hi), BLOCK_BITS)))))
-    keyed = df.select("*", F.shiftright(F.col(value), BLOCK_BITS).alias("_blk"))
-    matches = (keyed.where(F.col(value).isNotNull()).select("_blk", value).distinct()
-               .join(small_side(expanded), "_blk")
-               .where(F.col(value).between(F.col(lo), F.col(hi)))
-               .groupBy(value)
-               .agg(F.min(F.struct(F.col(tie).alias("_t"), *[F.col(p) for p in payload]))
-                    .alias("_best")))
-    picked = matches.select(value, *[F.col(f"_best.{p}").alias(out_prefix + p) for p in payload])
-    return df.join(picked, value, "left")
+    first = F.shiftleft("_blk", BLOCK_BITS)
+    cut = (ranges.select(lo, hi, tie, *payload)
+           .withColumn("_blk", F.explode(F.sequence(F.shiftright(F.col(lo), BLOCK_BITS),
+                                                    F.shiftright(F.col(hi), BLOCK_BITS))))
+           .withColumn("_lo", F.greatest(F.col(lo), first))
+           .withColumn("_hi", F.least(F.col(hi), first + (1 << BLOCK_BITS) - 1)))
+    edges = cut.select("_blk", F.explode(F.array(F.col("_lo"), F.col("_hi") + 1)).alias("_from")).distinct()
+    next_edge = F.lead("_from").over(Window.partitionBy("_blk").orderBy("_from"))
+    pieces = (edges.withColumn("_to", next_edge - 1).join(cut, "_blk")
+              .where((F.col("_lo") <= F.col("_from")) & (F.col("_hi") >= F.col("_to")))
+              .groupBy("_blk", "_from", "_to")
+              .agg(F.min(F.struct(F.col(tie).alias("_t"), *payload)).alias("_best"))
+              .select("_blk", "_from", "_to", *[F.col(f"_best.{p}").alias(out_prefix + p) for p in payload]))
+    # Rows without a value are spread over keys that no block has.
+    apart = -1 - F.pmod(F.monotonically_increasing_id(), F.lit(997))
+    keyed = df.withColumn("_own", F.coalesce(F.shiftright(F.col(value), BLOCK_BITS), apart))
+    inside = (F.col("_own") == F.col("_blk")) & F.col(value).between(F.col("_from"), F.col("_to"))
+    return keyed.join(pieces, inside, "left").drop("_own", "_blk", "_from", "_to")
 
 
 def nearest_point(df: DataFrame, lat: str, lon: str, places: DataFrame, key: str,
                   place_lat: str, place_lon: str, distance: str = "distance_km",
-                  nearest: str = "nearest", inline_max_rows: int = INLINE_MAX_ROWS) -> DataFrame:
-    """Each row with the nearest place (smallest haversine distance, ties to
-    the smaller key) and its distance; nulls when there are no places.
+                  nearest: str = "nearest", cell: float | None = None) -> DataFrame:
+    """Each row with its nearest place (ties: the smaller key) and the distance; nulls without any.
 
-    A gazetteer proven to hold at most ``inline_max_rows`` rows is inlined as
-    an array literal, so no join is planned. A larger one is searched with
-    :func:`nearest_point_grid`, an exact cell join.
-    """
-    count = places.limit(inline_max_rows + 1).count()
-    if count > inline_max_rows:
-        return nearest_point_grid(df, lat, lon, places, key, place_lat, place_lon, distance, nearest)
-    rows = places.select(key, place_lat, place_lon).collect()
-    if not rows:
-        return df.withColumn(distance, F.lit(None).cast("double")).withColumn(
-            nearest, F.lit(None).cast("string"))
-    literal = F.array(*[F.struct(F.lit(r[0]).alias("k"), F.lit(float(r[1])).alias("la"),
-                                 F.lit(float(r[2])).alias("lo")) for r in rows])
-    scored = F.transform(literal, lambda p: F.struct(
-        haversine_km(F.col(lat), F.col(lon), p["la"], p["lo"]).alias("d"), p["k"].alias("k")))
-    best = F.array_min(scored)
-    return df.withColumn("_best", best).select(
-        "*", F.col("_best.d").alias(distance), F.col("_best.k").alias(nearest)).drop("_best")
-
-
-def nearest_point_grid(df: DataFrame, lat: str, lon: str, places: DataFrame, key: str,
-                       place_lat: str, place_lon: str, distance: str = "distance_km",
-                       nearest: str = "nearest", cell: float = 1.0, max_rounds: int = 16
-                       ) -> DataFrame:
-    """Exact nearest place for gazetteers too large to inline.
-
-    Places are keyed by cells of ``cell`` degrees. Round i joins every
+    Places are keyed by cells of ``cell`` degrees, by default so wide that each
+    holds about one place. Round i joins every
     unresolved point with the places in the square of cells reaching
     2^i cells around its own (longitudes wrap at the date line). A point is
     resolved when its best distance is below a lower bound for every place
@@ -86,25 +62,25 @@ def nearest_point_grid(df: DataFrame, lat: str, lon: str, places: DataFrame, key
     absolute latitude the square touches, so high latitudes widen the search
     instead of giving wrong answers. Each round's results are checkpointed.
     """
-    n_lon = int(round(360.0 / cell))
+    n_lon = max(1, int(360.0 / (cell or max(0.1, math.sqrt(360.0 * 180.0 / max(1, places.count()))))))
+    cell = 360.0 / n_lon
     n_lat = int(math.ceil(180.0 / cell))
     R_KM = 6371.0
     pl = cut_lineage(places.select(
         F.col(key).alias("_k"), F.col(place_lat).alias("_pla"), F.col(place_lon).alias("_plo"))
-        .withColumn("_ci", F.floor((F.col("_pla") + 90.0) / cell).cast("int"))
+        .withColumn("_ci", F.least(F.floor((F.col("_pla") + 90.0) / cell), F.lit(n_lat - 1)).cast("int"))
         .withColumn("_cj", F.pmod(F.floor((F.col("_plo") + 180.0) / cell).cast("int"), F.lit(n_lon))))
     base = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
     pending = base.select("_row", F.col(lat).alias("_la"), F.col(lon).alias("_lo")).where(
         F.col("_la").isNotNull() & F.col("_lo").isNotNull())
-    found = []
-    for i in range(max_rounds):
-        span = 2 ** i
+    found, span = [], 1
+    while True:
         whole_lon = 2 * span + 1 >= n_lon
         whole_lat = span * cell >= 180.0
         dj = F.sequence(F.lit(0), F.lit(n_lon - 1)) if whole_lon else F.sequence(F.lit(-span), F.lit(span))
         cells = (pending
                  .withColumn("_di", F.explode(F.sequence(F.lit(-span), F.lit(span))))
-                 .withColumn("_ci", F.floor((F.col("_la") + 90.0) / cell).cast("int") + F.col("_di"))
+                 .withColumn("_ci", F.least(F.floor((F.col("_la") + 90.0) / cell), F.lit(n_lat - 1)).cast("int") + F.col("_di"))
                  .where((F.col("_ci") >= 0) & (F.col("_ci") < n_lat))
                  .withColumn("_dj", F.explode(dj))
                  .withColumn("_cj", F.col("_dj") if whole_lon else F.pmod(
@@ -124,8 +100,9 @@ def nearest_point_grid(df: DataFrame, lat: str, lon: str, places: DataFrame, key
         found.append(judged.where("_ok").select("_row", F.col("_b.d").alias(distance),
                                                  F.col("_b.k").alias(nearest)))
         pending = judged.where("NOT _ok OR _ok IS NULL").select("_row", "_la", "_lo")
-        if whole_lon and whole_lat or pending.limit(1).count() == 0:
+        if whole_lon and whole_lat or pending.isEmpty():
             break
+        span *= 2
     hits = found[0]
     for f in found[1:]:
         hits = hits.unionByName(f)
@@ -137,11 +114,11 @@ def pair_distances(places: DataFrame, key: str, lat: str, lon: str,
     """Distance once per unordered pair of distinct places (``a < b``).
 
     The output is quadratic in the number of places by definition, so the
-    places are selected first and the side is size-checked before broadcast.
+    places are selected first.
     """
     left = places.select(F.col(key).alias(a), F.col(lat).alias("_la1"), F.col(lon).alias("_lo1"))
     right = places.select(F.col(key).alias(b), F.col(lat).alias("_la2"), F.col(lon).alias("_lo2"))
-    pairs = left.join(small_side(right), F.col(a) < F.col(b))
+    pairs = left.join(right, F.col(a) < F.col(b))
     return pairs.select(a, b, haversine_km("_la1", "_lo1", "_la2", "_lo2").alias(distance))
 
 
@@ -153,7 +130,7 @@ def first_of_list(arr: Column) -> Column:
 def convert_amount(df: DataFrame, amount: str, currency: str, rates: DataFrame,
                    rate_currency: str, rate: str, out: str) -> DataFrame:
     """Amount divided by the currency's rate (units per base unit); null when
-    the currency has no rate. Rates are a small lookup, broadcast once checked."""
+    the currency has no rate."""
     r = rates.select(F.col(rate_currency).alias("_cur"), F.col(rate).alias("_rate"))
-    joined = df.join(small_side(r), F.col(currency) == F.col("_cur"), "left")
+    joined = df.join(r, F.col(currency) == F.col("_cur"), "left")
     return joined.withColumn(out, F.try_divide(F.col(amount), F.col("_rate"))).drop("_cur", "_rate")

@@ -14,12 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.operators.ordering import top_k_per_group
-from tamis.operators.relational import small_side
 from tamis.session import cut_lineage
 
-MAX_ROUNDS = 64
-
-
 def distinct_edges(follows: DataFrame, src: str = "user_from", dst: str = "user_to") -> DataFrame:
     """Distinct directed edges; repeated rows and extra columns do not matter."""
     return follows.select(src, dst).distinct()
@@ -30,7 +26,7 @@ def friend_feed(posts: DataFrame, follows: DataFrame, day) -> DataFrame:
     todays = (posts.where(F.col("parent_id").isNull() & (F.col("post_date") == F.lit(day)))
               .select("post_id", F.col("user_id").alias("user_to")))
     edges = distinct_edges(follows)
-    joined = edges.join(small_side(todays), "user_to")
+    joined = edges.join(todays, "user_to")
     return joined.select(F.col("user_from").alias("viewer"), "post_id",
                          F.col("user_to").alias("author"))
 
@@ -70,27 +66,28 @@ def most_liked(posts: DataFrame, follows: DataFrame, k: int = 10) -> DataFrame:
     return top_feed(cands, follows, "likes", k)
 
 
-def thread_roots(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def thread_roots(posts: DataFrame) -> DataFrame:
     """The original post each reply descends from: ``(post_id, root)``.
 
-    Pointer jumping: every reply holds an ancestor pointer, and each round
-    replaces it with its ancestor's pointer, halving the remaining distance.
-    A chain of depth d resolves in about log2(d) rounds. Replies whose chain
-    reaches a missing post (or loops) get no row.
+    Pointer jumping: every reply holds an ancestor, and each round replaces it
+    with that ancestor's own, which doubles the distance covered. A reply whose
+    ancestor is an original post is done and takes no further part. Replies to a
+    missing post drop out. Once the distance exceeds the number of replies, only
+    loops are left, and these have no root.
     """
     nodes = posts.select("post_id", "parent_id")
-    originals = nodes.where(F.col("parent_id").isNull()).select(F.col("post_id").alias("anc"))
-    pointer = nodes.where(F.col("parent_id").isNotNull()).select(
-        "post_id", F.col("parent_id").alias("anc"))
-    pointer = cut_lineage(pointer)
-    for _ in range(max_rounds):
-        hop = pointer.select(F.col("post_id").alias("anc"), F.col("anc").alias("_next"))
-        moved = cut_lineage(pointer.join(hop, "anc", "left"))
-        pending = moved.where(F.col("_next").isNotNull()).limit(1).count()
-        pointer = moved.select("post_id", F.coalesce("_next", "anc").alias("anc"))
-        if pending == 0:
-            break
-    return pointer.join(originals, "anc", "left_semi").select("post_id", F.col("anc").alias("root"))
+    originals = nodes.where(F.col("parent_id").isNull()).select(F.col("post_id").alias("anc"), F.lit(True).alias("_done"))
+    pointers = nodes.where(F.col("parent_id").isNotNull()).select("post_id", F.col("parent_id").alias("anc"))
+    pointers = cut_lineage(pointers.join(originals, "anc", "left"))
+    done, open_ = pointers.where("_done"), pointers.where("_done IS NULL")
+    replies, distance = pointers.count(), 1
+    while distance <= replies and not open_.isEmpty():
+        hop = done.unionByName(open_).select(F.col("post_id").alias("anc"), F.col("anc").alias("_next"), "_done")
+        moved = cut_lineage(open_.select("post_id", "anc").join(hop, "anc")
+                            .select("post_id", F.col("_next").alias("anc"), "_done"))
+        done, open_ = done.unionByName(moved.where("_done")), moved.where("_done IS NULL")
+        distance *= 2
+    return done.select("post_id", F.col("anc").alias("root"))
 
 
 def thread_totals(posts: DataFrame) -> DataFrame:

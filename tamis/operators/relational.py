@@ -1,9 +1,7 @@
 """Relational operators: projections, filters, joins, semi/anti joins, division.
 
-Joins are declared with the DataFrame API and planned by Catalyst. A lookup
-read from storage is broadcast only through :func:`small_side`, which proves
-its size first; a side derived by an aggregation is left to adaptive
-execution, which broadcasts it at run time only after measuring it.
+Joins are declared with the DataFrame API and planned by Catalyst. No side is
+broadcast by hand: adaptive execution does so after it has measured a side.
 """
 
 from __future__ import annotations
@@ -13,20 +11,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    as is, so the planner falls back to a shuffled join (and adaptive
-    execution may still broadcast it once it has measured the real size).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` in which null matches null, as it does in a grouping."""
+    named = right.select(*[F.col(k).alias(f"_right_{k}") for k in keys],
+                         *[c for c in right.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(named, same, how).drop(*[f"_right_{k}" for k in keys])
 
 
 def project(df: DataFrame, keep: Iterable[str | Column] | None = None,
@@ -119,18 +110,19 @@ def only_matching(facts: DataFrame, key: str, cond: Column) -> DataFrame:
             .select(key))
 
 
-def divide(facts: DataFrame, divisor: DataFrame, key: str, item: str) -> DataFrame:
+def divide(facts: DataFrame, divisor: DataFrame, key: str, item: str,
+           everyone: DataFrame | None = None) -> DataFrame:
     """Relational division: keys linked to every item of ``divisor``.
 
     Pairs are deduplicated (buying an item twice counts once) and kept only
     for divisor items, then counted per key against the divisor size, a scalar.
-    An empty divisor returns every non-null key of ``facts``.
+    An empty divisor returns every non-null key of ``everyone`` (default: of ``facts``).
     """
     items = divisor.select(item).where(F.col(item).isNotNull()).distinct()
     n_items = items.count()
     keys = facts.where(F.col(key).isNotNull())
     if n_items == 0:
-        return keys.select(key).distinct()
+        return (facts if everyone is None else everyone).select(key).where(F.col(key).isNotNull()).distinct()
     pairs = (keys.where(F.col(item).isNotNull()).select(key, item).distinct()
              .join(items, item, "left_semi"))
     return (pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -184,7 +176,7 @@ def decode(df: DataFrame, col: str, lookup: DataFrame, code: str, label: str,
                    .orderBy(*(order or [col])).select(col).limit(1).collect())
         if unknown:
             raise UnknownCodeError(f"unknown code {unknown[0][0]!r} in column {col!r}")
-    joined = df.join(small_side(table), F.col(col) == F.col("_code"), "left")
+    joined = df.join(table, F.col(col) == F.col("_code"), "left")
     return joined.drop("_code")
 
 

@@ -14,6 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tamis.operators.relational import join_groups
 from tamis.session import cut_lineage
 
 
@@ -92,11 +93,11 @@ def histogram(df: DataFrame, col: Column, by: list[str], bins: int = 20, value:
         dropped = False
     raw_bin = F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int") + 1
     # One row per group: adaptive execution broadcasts it once measured.
-    binned = data.join(stats, by).withColumn(
+    binned = join_groups(data, stats, by).withColumn(
         "bin", F.when(F.col("_w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))))
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = stats.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    out = grid.join(counts, by + ["bin"], "left")
+    out = join_groups(grid, counts, by + ["bin"], "left")
     if dropped:
         by = []
     return out.select(

@@ -82,24 +82,16 @@ def counts_as_lines(counts: DataFrame, word: str = "word", n: str = "n",
     return F.concat_ws(sep, F.col(word), F.col(n).cast("string")).alias("value")
 
 
-class VocabularyTooLarge(ValueError):
-    """More distinct terms than the wide table may hold as columns."""
+def term_flags(df: DataFrame, col: str, keep: list[str], vocabulary: list[str],
+               prefix: str = "") -> DataFrame:
+    """One boolean column per term of ``vocabulary``: true when the row's array holds it."""
+    return df.select(*keep, *[F.coalesce(F.array_contains(F.col(col), F.lit(t)), F.lit(False)).alias(prefix + t)
+                              for t in vocabulary])
 
 
-def term_flags(df: DataFrame, col: str, keep: list[str], max_terms: int = 1000,
-               prefix: str = "") -> DataFrame:
-    """One boolean column per distinct term of an array column, in sorted
-    (code-point) order: true when the row's array holds the term.
+def term_rows(df: DataFrame, col: str, keep: list[str], term: str = "term") -> DataFrame:
+    """One row per distinct term of an array column, for any number of terms.
 
-    The vocabulary is read from the data (only the distinct terms reach the
-    driver). A vocabulary wider than ``max_terms`` raises instead of being
-    cut, since a truncated set of flags would silently lose terms.
+    A row without terms is kept once, with a null term.
     """
-    terms = (df.select(F.explode(col).alias("_t")).distinct()
-             .orderBy("_t").limit(max_terms + 1).collect())
-    if len(terms) > max_terms:
-        raise VocabularyTooLarge(f"more than {max_terms} distinct terms in {col!r}")
-    vocab = [r["_t"] for r in terms]
-    flags = [F.coalesce(F.array_contains(F.col(col), F.lit(t)), F.lit(False)).alias(prefix + t)
-             for t in vocab]
-    return df.select(*keep, *flags)
+    return df.select(*keep, F.explode_outer(F.array_distinct(col)).alias(term))

@@ -153,7 +153,7 @@ def listing_amenity_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = per_row.groupBy("listing_id", F.col("_e.tag").alias("tag")).agg(
         F.max("_e.n").cast("int").alias("n"))
     vocab = O.assign_ids(counts.select("tag").distinct(), [F.col("tag")], out="tag_index", start=0)
-    return (counts.join(R.small_side(vocab), "tag")
+    return (counts.join(vocab, "tag")
             .select("listing_id", "tag", F.col("tag_index").cast("int").alias("tag_index"), "n"))
 
 

@@ -19,7 +19,7 @@ from tamis.operators import ordering as O
 from tamis.session import read_table, work_dir
 from tamis.sources import files
 
-AS_OF = dt.datetime(2021, 1, 1, 0, 0, 0)
+AS_OF = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
 MATCH_RADIUS_KM = 1500.0
 PEOPLE_COLUMNS = ["row_no", "id", "first_name", "last_name", "email_address", "gender", "age",
                   "money", "lon", "lat", "phone", "registration", "inactive", "last_seen",
@@ -91,7 +91,7 @@ def check_country(people: DataFrame, places: DataFrame, radius_km: float = MATCH
     names = places.select(F.col("country").alias("_pc"), F.col("country_name").alias("_pname"))
     out = (near.withColumn("point_country", point_country)
            .withColumn("declared", C.piece("address", ", ", 1))
-           .join(F.broadcast(names), F.col("point_country") == F.col("_pc"), "left"))
+           .join(names, F.col("point_country") == F.col("_pc"), "left"))
     ok = F.coalesce(F.col("point_country").isNotNull() & (F.col("_pname") == F.col("declared")),
                     F.lit(False))
     return out.select("row_no", "distance_km", "point_country", "declared", ok.alias("country_ok"))

@@ -17,6 +17,7 @@ from tamis.functions.geo import ipv4_number
 from tamis.operators import enrich as E
 from tamis.operators import ordering as O
 from tamis.operators import relational as R
+from tamis.operators.text import term_rows
 from tamis.session import read_table, work_dir
 
 # Filler words removed from ingredient text.
@@ -45,7 +46,7 @@ def with_currency(products: DataFrame, blocks: DataFrame, countries: DataFrame)
     located = with_ip_country(products, blocks)
     firsts = countries.select(F.col("country").alias("_c"),
                               E.first_of_list(F.col("currencies")).alias("_first"))
-    joined = located.join(R.small_side(firsts), F.col("country") == F.col("_c"), "left")
+    joined = located.join(firsts, F.col("country") == F.col("_c"), "left")
     stated = C.stated_code("price")
     return (joined.withColumn("_stated", stated)
             .withColumn("currency", F.coalesce(F.col("_stated"), F.col("_first")))
@@ -64,7 +65,7 @@ def infer_currency(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean(products: DataFrame, blocks: DataFrame, countries: DataFrame, rates: DataFrame
           ) -> DataFrame:
     cur = with_currency(products, blocks, countries)
-    cur = cur.withColumn("amount", C.before_first("price", " ").try_cast("double"))
+    cur = cur.withColumn("amount", C.to_double(C.before_first("price", " ")))
     conv = E.convert_amount(cur, "amount", "currency", rates, "currency", "per_eur", "price_eur")
     terms = F.array_sort(F.array_distinct(T.strip_terms("infos", ",:", INGREDIENT_STOP_TERMS)))
     return conv.select("product_id", "amount", "currency", "price_eur",
@@ -81,12 +82,10 @@ def clean_products(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def product_term_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned products with one boolean ``term_<term>`` column per distinct ingredient term."""
-    from tamis.operators.text import term_flags
+    """One row per cleaned product and ingredient term, to filter products by ingredient."""
     out = clean(_t(spark, base_dir, "products"), _t(spark, base_dir, "ip_blocks"),
                 _t(spark, base_dir, "country_ref"), _t(spark, base_dir, "fx_rates"))
-    return term_flags(out, "terms", ["product_id", "amount", "currency", "price_eur"],
-                      prefix="term_")
+    return term_rows(out, "terms", ["product_id", "amount", "currency", "price_eur"])
 
 
 def capital_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:

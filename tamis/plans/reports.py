@@ -45,8 +45,8 @@ def population_report(population: DataFrame, surface: DataFrame, basis: str = "m
     wide = (A.pivot(population, ["code_dept", "code_region"], "variable", "value",
                     [MUNICIPAL, TOTAL], "sum")
             .withColumnRenamed(MUNICIPAL, "pop_municipale").withColumnRenamed(TOTAL, "pop_totale"))
-    dept = wide.join(R.small_side(surface.select(F.col("code_insee").alias("code_dept"),
-                                                 F.col("nom").alias("nom_dept"), "surf_km2")),
+    dept = wide.join(surface.select(F.col("code_insee").alias("code_dept"),
+                                                 F.col("nom").alias("nom_dept"), "surf_km2"),
                      "code_dept")
     base = "pop_municipale" if basis == "municipale" else "pop_totale"
     shared = A.share_of_group(dept, ["code_region"], base, total="_region_total", pct="part_region")
@@ -151,7 +151,7 @@ def fee_report(general: DataFrame, specialist: DataFrame, population: DataFrame,
                               "excess_fees": "excess_fees"}).withColumn("specialty", F.lit("TOTAL"))
         parts += [sums, totals]
     combined = R.union_by_name(parts)
-    with_pop = combined.join(R.small_side(population), "region", "inner")
+    with_pop = combined.join(population, "region", "inner")
     return with_pop.select(
         "sheet", "region", "specialty", "headcount", "total_fees", "excess_fees", "population",
         F.try_divide(F.col("total_fees"), F.col("headcount")).alias("fees_per_provider"),

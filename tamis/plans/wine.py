@@ -96,8 +96,9 @@ def clients_only_recent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clients_buying_every_cru(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relational division: clients who bought every cru of the ledger."""
-    facts = ledger(spark, base_dir).where(F.col("nv").isNotNull())
-    return R.divide(facts, facts.select("cru"), "nb", "cru")
+    everyone = ledger(spark, base_dir)
+    facts = everyone.where(F.col("nv").isNotNull())
+    return R.divide(facts, facts.select("cru"), "nb", "cru", everyone)
 
 
 def clients_buying_both(spark: SparkSession, base_dir: str) -> DataFrame:

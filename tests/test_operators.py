@@ -181,7 +181,7 @@ def test_thread_roots_cycle_terminates(spark):
     rows = [(1, None), (2, 1), (3, 4), (4, 3), (5, 2)]
     posts = spark.createDataFrame([(p, day, par) for p, par in rows],
                                   "post_id long, post_date date, parent_id long")
-    roots = {r.post_id: r.root for r in G.thread_roots(posts, max_rounds=8).collect()}
+    roots = {r.post_id: r.root for r in G.thread_roots(posts).collect()}
     assert roots == {2: 1, 5: 1}
 
 
@@ -221,23 +221,29 @@ def test_catalog_view_follows_new_version(spark):
     assert catalog.table_properties(spark, name)["tamis.key"] == "nb"
 
 
-def test_nearest_grid_matches_inline(spark):
+def test_nearest_point_matches_brute_force(spark):
+    import math
     import random
     rnd = random.Random(7)
     places = [(f"P{i:03d}", rnd.uniform(-89.9, 89.9), rnd.uniform(-180, 180)) for i in range(60)]
-    places += [("Q1", 89.95, 10.0), ("Q2", -60.0, 179.9), ("Q3", -60.0, -179.9)]
+    places += [("P", 90.0, 0.0), ("Q1", 89.95, 10.0), ("Q2", -60.0, 179.9), ("Q3", -60.0, -179.9)]
     pts = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(80)]
     pts += [(100, 89.99, -170.0), (101, -60.0, 180.0), (102, -60.0, -180.0), (103, 0.0, 0.0)]
     gp = spark.createDataFrame(places, "k string, la double, lo double")
     gq = spark.createDataFrame(pts, "id long, lat double, lon double")
-    inline = {r.id: (r.nearest, r.distance_km) for r in
-              E.nearest_point(gq, "lat", "lon", gp, "k", "la", "lo").collect()}
-    grid = {r.id: (r.nearest, r.distance_km) for r in
-            E.nearest_point_grid(gq, "lat", "lon", gp, "k", "la", "lo", cell=5.0).collect()}
-    assert inline.keys() == grid.keys()
-    for i, (k, d) in inline.items():
-        assert grid[i][0] == k and abs(grid[i][1] - d) < 1e-6
-    none = E.nearest_point_grid(gq, "lat", "lon", gp.limit(0), "k", "la", "lo", cell=30.0)
+
+    def km(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    for cell in (None, 5.0):
+        got = {r.id: r.distance_km for r in
+               E.nearest_point(gq, "lat", "lon", gp, "k", "la", "lo", cell=cell).collect()}
+        assert got.keys() == {p[0] for p in pts}
+        for i, la, lo in pts:
+            assert abs(got[i] - min(km(la, lo, x, y) for _, x, y in places)) < 1e-3
+    none = E.nearest_point(gq, "lat", "lon", gp.limit(0), "k", "la", "lo", cell=30.0)
     assert none.where("nearest IS NOT NULL").count() == 0 and none.count() == gq.count()
 
 

@@ -84,16 +84,15 @@ def test_terms_whole_words(spark):
 
 
 def test_product_term_flags(spark, sf001):
-    out = products.product_term_flags(spark, sf001)
-    cols = [c for c in out.columns if c not in ("product_id", "amount", "currency", "price_eur")]
-    assert all(c.startswith("term_") for c in cols) and cols == sorted(cols)
-    cleaned = {r.product_id: set(r.terms) for r in products.clean_products(spark, sf001).collect()}
-    for r in out.collect():
-        assert {c.removeprefix("term_") for c in cols if r[c]} == cleaned[r.product_id]
-
-
-def test_term_flags_refuses_truncation(spark):
-    from tamis.operators.text import VocabularyTooLarge, term_flags
-    df = spark.createDataFrame([(1, ["a", "b", "c"])], "id long, t array<string>")
-    with pytest.raises(VocabularyTooLarge):
-        term_flags(df, "t", ["id"], max_terms=2)
+    got = {}
+    for r in products.product_term_flags(spark, sf001).collect():
+        got.setdefault(r.product_id, set()).update([r.term] if r.term is not None else [])
+    assert got == {r.product_id: set(r.terms) for r in products.clean_products(spark, sf001).collect()}
+
+
+def test_terms_have_no_limit(spark):
+    from tamis.operators.text import term_flags, term_rows
+    df = spark.range(3000).selectExpr("id", "array(concat('t', id), 'all') AS t")
+    assert term_rows(df, "t", ["id"]).select("term").distinct().count() == 3001
+    row = term_flags(df.where("id = 5"), "t", ["id"], ["t5", "t6"]).first()
+    assert row.t5 and not row.t6

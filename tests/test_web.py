@@ -100,13 +100,13 @@ def test_contributors_match_simple_scan(spark, sf001):
 
 
 def test_weather_empty_list_keeps_city(spark):
-    body = ('{"Paris": {"weather_list": [{"dt": 1, "main": {"temp": 289.15}, '
-            '"dt_txt": "2019-09-25 18:00:00"}], "metadata": {"country": "FR"}}, '
+    body = ('{"Velmora": {"weather_list": [{"dt": 1, "main": {"temp": 275.65}, '
+            '"dt_txt": "2020-03-04 06:00:00"}], "metadata": {"country": "QV"}}, '
             '"Nowhere": {"weather_list": [], "metadata": {"country": "XX"}}}')
     pages = spark.createDataFrame([(1, "https://api.weather.example.org/b", "application/json", body),
                                    (2, "https://api.weather.example.org/c", "application/json", "oops")],
                                   "page_id long, url string, content_type string, body string")
     rows = {r.city: r for r in P.flatten_weather(pages, "https://api.weather.example.org/").collect()}
-    assert rows["Paris"].country == "FR" and abs(rows["Paris"].temp_c - 16.0) < 1e-9
-    assert str(rows["Paris"].reading_time) == "2019-09-25 18:00:00"
+    assert rows["Velmora"].country == "QV" and abs(rows["Velmora"].temp_c - 2.5) < 1e-9
+    assert str(rows["Velmora"].reading_time) == "2020-03-04 06:00:00"
     assert rows["Nowhere"].temp_c is None and rows["Nowhere"].country == "XX"
