@@ -17,8 +17,9 @@ def by_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
 def groups(source: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, int]]:
     """Columns of each batch, the index of every row's first row of its key, and where new rows begin.
 
-    A group may span batches: its first and its last row so far then stand
-    before the new ones. Memory holds one batch, whatever the size of a group.
+    A group may span batches: its first and its last row so far (one row, if
+    they are the same) then stand before the new ones. Memory holds one batch,
+    whatever the size of a group.
     """
     held: dict[str, np.ndarray] | None = None
     for batch in source:
@@ -28,10 +29,10 @@ def groups(source: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[dict[st
         fresh = 0
         if held is not None:
             columns = {name: np.concatenate([held[name], values]) for name, values in columns.items()}
-            fresh = 2
+            fresh = len(held[key])
         keys = columns[key]
         starts = np.concatenate([[True], keys[1:] != keys[:-1]])
         first = np.maximum.accumulate(np.where(starts, np.arange(len(keys)), 0))
         yield columns, first, fresh
-        ends = [first[-1], len(keys) - 1]
+        ends = sorted({int(first[-1]), len(keys) - 1})
         held = {name: values[ends] for name, values in columns.items()}

@@ -88,23 +88,32 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
 
     Each run is compared with the first and with the previous one of its
     signature; the words that agree around it decide whether a whole paragraph
-    is the same. ``again`` is false for the occurrence that came first.
+    is the same. ``again`` is false for an occurrence that has none before it.
     """
     def verify(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_is_repeat = False
         for columns, first, fresh in groups(source, "key"):
             rows = np.flatnonzero(first != np.arange(len(first)))
             rows = rows[rows >= fresh]
+            repeats = np.zeros(len(first), bool)
+            if fresh == 2:
+                repeats[1] = last_is_repeat
+            partners = []
             for other in (first[rows], rows - 1):
                 left = _alike(columns["before"][rows], columns["before"][other])
                 right = _alike(columns["after"][rows], columns["after"][other])
                 whole = left + right >= _SLACK
-                for own, again in ((rows, True), (other, False)):
-                    at = columns["at"][own][whole]
+                repeats[rows[whole]] = True
+                partners.append((rows[whole], other[whole], left[whole], right[whole]))
+            for own, other, left, right in partners:
+                earliest = ~repeats[other]
+                for row, some, again in ((own, slice(None), True), (other, earliest, False)):
+                    row, at = row[some], columns["at"][row[some]]
                     yield pa.RecordBatch.from_pydict({
-                        "key": columns["key"][own][whole], "doc_id": columns["doc_id"][own][whole],
-                        "word_start": (at - left[whole]).astype(np.int32),
-                        "word_end": (at + _RUN + right[whole]).astype(np.int32),
-                        "again": np.full(len(at), again)})
+                        "key": columns["key"][row], "doc_id": columns["doc_id"][row],
+                        "word_start": (at - left[some]).astype(np.int32),
+                        "word_end": (at + _RUN + right[some]).astype(np.int32), "again": np.full(len(row), again)})
+            last_is_repeat = bool(repeats[-1])
 
     return by_key(signatures, "key", "doc_id", "at").mapInArrow(verify, _FOUND)
 
