@@ -143,7 +143,13 @@ def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
     joined = passages.join(connected_components(links).withColumnRenamed("node", "passage"), "passage", "left")
     joined = joined.withColumn("component", F.coalesce("component", "passage"))
     names = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(names, "component").select("doc_id", "word_start", "word_end", "repeat", "component_id")
+    found = joined.join(names, "component").select("doc_id", "word_start", "word_end", "repeat", "component_id")
+    # A stretch can come first under one signature and lie in a repeat found under another.
+    repeats = found.where("repeat")
+    wider = repeats.select(F.col("doc_id").alias("_doc"), F.col("word_start").alias("_from"), F.col("word_end").alias("_to"))
+    inside = ((F.col("doc_id") == F.col("_doc")) & (F.col("_from") <= F.col("word_start"))
+              & (F.col("_to") >= F.col("word_end")))
+    return repeats.unionByName(found.where("not repeat").join(wider, inside, "left_anti"))
 
 
 def without_repeats(docs: DataFrame, bands: int = 1) -> DataFrame:
