@@ -24,7 +24,8 @@ from tamis.llm.components import connected_components
 _CELLS = 1 << 18
 _BLOCK = 1 << 12
 _PARITY = 1024
-_KEYS = "key bigint, node bigint, size int, rarity float"
+_BUCKET = 1024
+_KEYS = "key bigint, node bigint, size int, rarity float, reach int"
 
 
 def shingle_loads(docs: DataFrame) -> np.ndarray:
@@ -112,32 +113,36 @@ def size_border(sets: DataFrame) -> int:
 
 
 def signature_keys(sets: DataFrame, border: int) -> DataFrame:
-    """The keys under which similar sets meet; sets of under five shingles have none.
+    """The keys under which similar sets meet; sets of under four shingles only have equals.
 
     Below the border these are all pairs of the rarest shingles, from four
     fifths of the border on the single ones, so that a small set also meets a
-    large one.
+    large one. ``reach`` is how many shingles the set can share with another if
+    the key is the first that they have in common.
     """
     def spread(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(source):
-            keys, count = [np.empty(0, np.uint64)], []
+            keys, reach, count = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
             for size, rare in zip(batch["size"].to_pylist(), batch["rare"].to_pylist()):
                 rare, n = np.frombuffer(rare, np.uint64), 0
                 if size < border:
                     a, b = np.triu_indices(len(rare), 1)
                     low, high = np.minimum(rare[a], rare[b]), np.maximum(rare[a], rare[b])
                     keys.append(mix(low * np.uint64(0x9E3779B97F4A7C15) + high))
+                    reach.append(size - b + 1)
                     n += len(a)
                 if size >= 0.8 * border:
                     keys.append(rare[:-1])
+                    reach.append(size - np.arange(len(rare) - 1))
                     n += len(rare) - 1
                 count.append(n)
             own = np.repeat(np.arange(batch.num_rows), count)
             yield pa.RecordBatch.from_pydict({
                 "key": signed(np.concatenate(keys)),
-                **{name: batch[name].take(pa.array(own)) for name in ("node", "size", "rarity")}})
+                **{name: batch[name].take(pa.array(own)) for name in ("node", "size", "rarity")},
+                "reach": pa.array(np.concatenate(reach), pa.int32())})
 
-    return (sets.where("size >= 5").select("node", "size", "rarity", "rare").mapInArrow(spread, _KEYS))
+    return (sets.where("size >= 4").select("node", "size", "rarity", "rare").mapInArrow(spread, _KEYS))
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
@@ -150,12 +155,70 @@ def shared_keys(keys: DataFrame) -> DataFrame:
         for columns, first, fresh in groups(source, "key"):
             rows = np.flatnonzero(first != np.arange(len(first)))
             rows = rows[rows >= fresh]
+            rows = np.concatenate([rows, first[rows[rows == first[rows] + 1]]])
             yield pa.RecordBatch.from_pydict({
-                "key": columns["key"][rows], "node": columns["node"][rows], "size": columns["size"][rows],
+                **{name: columns[name][rows] for name in ("key", "node", "size", "reach")},
                 "centre": columns["node"][first[rows]], "centre_size": columns["size"][first[rows]]})
 
     return by_key(keys, "key", "rarity", "node").mapInArrow(
-        pair, "key bigint, node bigint, size int, centre bigint, centre_size int")
+        pair, "key bigint, node bigint, size int, reach int, centre bigint, centre_size int")
+
+
+def pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different components that share a key and can be similar.
+
+    ``members`` has ``key``, ``node``, ``size``, ``reach`` and ``component``. A
+    pair leaves its bucket only if sizes, reaches and parities allow a
+    similarity of 0.8, so a frequent key makes few rows. Large buckets are cut
+    into blocks, and every two blocks meet in a task of their own.
+    """
+    buckets = (members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                          F.min("size").alias("least"), F.count(F.lit(1)).alias("n"))
+               .where("x <> y").select("key", "least", F.ceil(F.col("n") / _BUCKET).cast("int").alias("blocks")))
+    rows = (members.join(buckets, "key").where("9 * reach >= 4 * (size + greatest(least, 0.8 * size))")
+            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+                    F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"),
+                    "node", "size", "reach", "component")
+            .join(sets.select("node", "parity"), "node"))
+
+    def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in source:
+            held = batch if held is None else pa.concat_batches([held, batch])
+            cells = held["cell"].to_numpy()
+            if len(cells) and cells[0] != cells[-1]:
+                whole = int(np.flatnonzero(cells != cells[-1])[-1]) + 1
+                yield from _cell_pairs(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None:
+            yield from _cell_pairs(held)
+
+    return (rows.repartition("cell").sortWithinPartitions("cell").select(*rows.columns)
+            .mapInArrow(compare, "a bigint, b bigint").distinct())
+
+
+def _cell_pairs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows of the same cell that can be similar; rows are sorted by cell."""
+    cell, side, node, size, reach, component = (
+        rows[name].to_numpy() for name in ("cell", "side", "node", "size", "reach", "component"))
+    parity = np.frombuffer(b"".join(rows["parity"].to_pylist()), np.uint64).reshape(len(cell), -1)
+    x, step = np.arange(len(cell)), 0
+    while len(x):
+        step += 1
+        x = x[x + step < len(cell)]
+        x = x[cell[x] == cell[x + step]]
+        y = x + step
+        both = size[x] + size[y]
+        near = ((component[x] != component[y]) & ((side[x] != side[y]) | (side[x] < 0))
+                & (5 * np.minimum(size[x], size[y]) >= 4 * np.maximum(size[x], size[y]))
+                & (9 * np.minimum(reach[x], reach[y]) >= 4 * both))
+        a, b, both = x[near], y[near], both[near]
+        near = 9 * np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64) <= both
+        a, b = node[a[near]], node[b[near]]
+        if len(a):
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -212,7 +275,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     similarity of 0.8 or more; equal sets count as one text. Within each bucket
     every set is first compared with the centre. That joins almost every group
     of copies without forming its pairs. What then still meets across groups is
-    compared pair by pair, so no link between two groups is lost. Texts without
+    compared pair by pair inside its bucket, so no link between two groups is lost. Texts without
     words are alone. ``doc_id`` should be unique.
     """
     features = stored(set_features(docs, shingle_loads(docs)), "sets")
@@ -225,21 +288,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     stars = met.where(close & (F.col("node") != F.col("centre"))).select(
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     texts = docs.where("doc_id is not null")
-    links = similar_pairs(stored(possible_pairs(stars, sets), "stars"), texts)
+    stars = stored(possible_pairs(stars, sets), "stars")
+    links = similar_pairs(stars, texts)
     groups_of = stored(connected_components(links), "groups")
 
-    members = met.select("key", "node", "size").unionByName(
-        met.select("key", F.col("centre").alias("node"), F.col("centre_size").alias("size")).distinct())
-    members = (members.join(groups_of, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    members = stored(members.join(mixed.select("key"), "key", "left_semi"), "mixed")
-    a, b = members.alias("a"), members.alias("b")
-    rest = (a.join(b, F.col("a.key") == F.col("b.key"))
-            .where("a.component < b.component and 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)")
-            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = similar_pairs(stored(possible_pairs(rest, sets), "rest"), texts)
+    members = met.join(groups_of, "node", "left").select(
+        "key", "node", "size", "reach", F.coalesce("component", "node").alias("component"))
+    rest = pairs_across(members, sets).join(stars, ["a", "b"], "left_anti")
+    more = similar_pairs(stored(rest, "rest"), texts)
     final = connected_components(links.unionByName(more))
     classes = classes.join(final, "node", "left").select("size", "mark", F.coalesce("component", "node").alias("component"))
     return (features.select("doc_id", "size", "mark").join(classes, ["size", "mark"], "left")

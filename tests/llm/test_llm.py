@@ -114,7 +114,9 @@ def similar(a: str | None, b: str | None) -> bool:
     return bool(x and y) and 100 * len(x & y) >= 80 * len(x | y)
 
 
-def test_set_join_finds_every_link(spark):
+@pytest.mark.parametrize("rows_in_block", [2, 1024])
+def test_set_join_finds_every_link(spark, monkeypatch, rows_in_block):
+    monkeypatch.setattr(set_join, "_BUCKET", rows_in_block)
     ship_package(spark)
     rnd, texts = random.Random(3), []
     for group in range(25):
@@ -124,7 +126,8 @@ def test_set_join_finds_every_link(spark):
             for _ in range(rnd.randint(0, max(1, len(base) // 40))):
                 copy[rnd.randrange(len(copy))] = rnd.choice(WORDS)
             texts.append(" ".join(copy) if rnd.random() < 0.9 else " ".join(copy).upper())
-    texts += [None, "", " \t"]
+    nine = prose(99, 9)
+    texts += [None, "", " \t", nine, nine.rsplit(" ", 1)[0]]
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
