@@ -149,19 +149,23 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     """Rows whose key another set has too, each with its bucket's ``centre``.
 
     The centre is the set with the most usual shingles: among edited copies of
-    one text that is the text they were made from.
+    one text that is the text they were made from. ``many`` marks the rows of
+    buckets with three sets or more, the only ones with pairs beside the centre's.
     """
     def pair(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns, first, fresh in groups(source, "key"):
             rows = np.flatnonzero(first != np.arange(len(first)))
             rows = rows[rows >= fresh]
-            rows = np.concatenate([rows, first[rows[rows == first[rows] + 1]]])
+            third = rows[rows == first[rows] + 2]
+            many = np.concatenate([rows >= first[rows] + 2, np.ones(2 * len(third), bool)])
+            rows = np.concatenate([rows, first[third], third - 1])
             yield pa.RecordBatch.from_pydict({
                 **{name: columns[name][rows] for name in ("key", "node", "size", "reach")},
-                "centre": columns["node"][first[rows]], "centre_size": columns["size"][first[rows]]})
+                "centre": columns["node"][first[rows]], "centre_size": columns["size"][first[rows]],
+                "many": many})
 
     return by_key(keys, "key", "rarity", "node").mapInArrow(
-        pair, "key bigint, node bigint, size int, reach int, centre bigint, centre_size int")
+        pair, "key bigint, node bigint, size int, reach int, centre bigint, centre_size int, many boolean")
 
 
 def pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -292,7 +296,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = similar_pairs(stars, texts)
     groups_of = stored(connected_components(links), "groups")
 
-    members = met.join(groups_of, "node", "left").select(
+    members = met.where("many").join(groups_of, "node", "left").select(
         "key", "node", "size", "reach", F.coalesce("component", "node").alias("component"))
     rest = pairs_across(members, sets).join(stars, ["a", "b"], "left_anti")
     more = similar_pairs(stored(rest, "rest"), texts)
