@@ -9,6 +9,7 @@ for less than "you idiot".
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -48,6 +49,8 @@ REPORTS = """
 
 _CLAUSE_END = re.compile(r"[.!?;\n]+")
 _WORD = re.compile(r"[\w']+")
+_LETTERS = re.compile(r"[^\W\d_]{3,}")
+_STEM_SIZES = range(3, 9)
 
 
 @dataclass(frozen=True)
@@ -115,9 +118,13 @@ def _reports() -> Transducer:
 
 
 class Grammar:
-    """The composed grammar and its lexicon."""
+    """The composed grammar and its lexicon.
 
-    def __init__(self, learned: list[str] = ()):
+    ``stems`` are beginnings of words: any word that starts with one is an insult.
+    """
+
+    def __init__(self, learned: list[str] = (), stems: list[str] = ()):
+        self.stem = re.compile("|".join(map(re.escape, stems))) if stems else None
         self.kinds = {w: kind for kind, words in (
             ("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("insult", [*learned, *INSULTS]),
             ("threat", THREATS)) for w in words}
@@ -127,32 +134,48 @@ class Grammar:
             whole = whole.then(more, kinds)
         self.steps, self.start = whole.steps, whole.start
         self.finder = ahocorasick.Automaton()
-        for word, kind in self.kinds.items():
-            if kind in ("insult", "threat"):
-                self.finder.add_word(word, len(word))
+        for word in [w for w, kind in self.kinds.items() if kind in ("insult", "threat")] + list(stems):
+            self.finder.add_word(word, len(word))
         self.finder.make_automaton()
 
-    def clause(self, text: str) -> float:
-        """The weight of one lower-case clause."""
-        state, total = self.start, 0.0
+    def clause(self, text: str) -> tuple[float, bool]:
+        """The weight of one lower-case clause, and whether it rests on stems alone."""
+        state, total, by_stem = self.start, 0.0, True
         for word in _WORD.findall(text):
-            state, _, weight = self.steps[state, self.kinds.get(word, "other")]
+            kind = self.kinds.get(word, "other")
+            if kind in ("insult", "threat"):
+                by_stem = False
+            elif kind == "other" and self.stem and self.stem.match(word):
+                kind = "insult"
+            state, _, weight = self.steps[state, kind]
             total += weight
-        return max(0.0, total)
+        return max(0.0, total), by_stem
 
-    def strength(self, text: str | None) -> float:
-        """The whole text's weight: its worst clause, and a little for each further one."""
+    def strength(self, text: str | None) -> tuple[float, float]:
+        """What the whole text's clauses weigh, by known words and by stems.
+
+        Known words: the worst clause, and a little for each further one. Stems
+        also begin harmless words now and then, so that their clauses count by
+        how much of the text they are: their weight in a hundred words. A clause
+        that is repeated counts once.
+        """
         text = (text or "").lower()
-        weights, done = [], 0
+        known, by_stems, done = [], {}, 0
         for end, _ in self.finder.iter(text):
             if end < done:
                 continue
-            start = max(text.rfind(mark, done, end) for mark in ".!?;\n") + 1
+            start = max(done, *(text.rfind(mark, done, end) + 1 for mark in ".!?;\n"))
             stop = _CLAUSE_END.search(text, end)
             done = stop.start() if stop else len(text)
-            weights.append(self.clause(text[max(start, 0):done]))
-        weights.sort(reverse=True)
-        return weights[0] + 0.25 * min(4.0, sum(weights[1:])) if weights else 0.0
+            clause = text[start:done]
+            weight, by_stem = self.clause(clause)
+            if by_stem:
+                by_stems[hash(clause)] = weight
+            else:
+                known.append(weight)
+        known.sort(reverse=True)
+        return (known[0] + 0.25 * min(4.0, sum(known[1:])) if known else 0.0,
+                100 * sum(by_stems.values()) / (len(text.split()) + 50) if by_stems else 0.0)
 
 
 def learn_insults(labelled: DataFrame, least_share: float = 0.1, most: int = 200) -> list[str]:
@@ -174,21 +197,67 @@ def learn_insults(labelled: DataFrame, least_share: float = 0.1, most: int = 200
     return [r["word"] for r in telling.orderBy(F.desc("bad"), "word").limit(most).collect()]
 
 
-def fit_curve(strength: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve from strength to probability.
+def learn_stems(labelled: DataFrame, least_share: float = 0.005, least_forms: int = 8) -> list[str]:
+    """Beginnings of words that are dense in toxic texts and hardly ever in others.
+
+    They stand for the insults of languages that inflect and compound. A stem is
+    dense in a text when it begins at least two words and one in a hundred. It
+    must be so in ``least_share`` of the toxic texts, at least 30 times as often
+    as elsewhere, and begin ``least_forms`` different words, so that a text that
+    was copied many times teaches nothing. Of stems that mean the same words the
+    longest is returned.
+    """
+    def dense(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(source):
+            rows = []
+            for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
+                words = _LETTERS.findall((text or "").lower())
+                begun = defaultdict(list)
+                for word in words:
+                    for size in _STEM_SIZES:
+                        if size < len(word):
+                            begun[word[:size]].append(word)
+                rows += [(toxic, stem, sorted(set(found))) for stem, found in begun.items()
+                         if len(found) >= max(2, len(words) / 100)]
+            if rows:
+                toxic, stem, forms = zip(*rows)
+                yield pa.RecordBatch.from_pydict({"toxic": pa.array(toxic, pa.int32()), "stem": pa.array(stem),
+                                                  "forms": pa.array(forms, pa.list_(pa.string()))})
+
+    totals = labelled.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
+    bad, good = totals["bad"] or 0, totals["all"] - (totals["bad"] or 0)
+    if bad < 50 or good < 50:
+        return []
+    seen = (labelled.select(F.col("toxic").cast("int").alias("toxic"), "text")
+            .mapInArrow(dense, "toxic int, stem string, forms array<string>")
+            .groupBy("stem").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"),
+                                 F.size(F.array_distinct(F.flatten(F.collect_list("forms")))).alias("forms")))
+    telling = seen.where((F.col("bad") >= least_share * bad) & (F.col("forms") >= least_forms)
+                         & (F.col("bad") / bad >= 30 * (F.col("all") - F.col("bad") + 0.5) / good))
+    found = {row["stem"]: row["bad"] for row in telling.select("stem", "bad").collect()}
+    stems: list[str] = []
+    for stem in sorted(found, key=lambda x: (len(x), x)):
+        longer = (found[x] for x in found if len(x) == len(stem) + 1 and x.startswith(stem))
+        if not stem.startswith(tuple(stems)) and max(longer, default=0) < 0.9 * found[stem]:
+            stems.append(stem)
+    return stems
+
+
+def fit_curve(strength: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Slopes and intercept of the logistic curve from both strengths to probability.
 
-    Newton's method with a weak pull towards slope 2 and intercept -3, which
-    alone decides when there are no labels.
+    Newton's method with a weak pull towards slopes 2 and 1 and intercept -3,
+    which alone decides when there are no labels.
     """
     x = np.column_stack([strength, np.ones(len(strength))])
-    prior = np.array([2.0, -3.0])
+    prior = np.array([2.0, 1.0, -3.0])
     w = prior.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - toxic) + (w - prior)
-        bend = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2)
+        bend = (x * (p * (1 - p))[:, None]).T @ x + np.eye(3)
         w = w - np.linalg.solve(bend, slope)
-    return float(max(w[0], 0.1)), float(w[1])
+    return np.append(np.maximum(w[:2], 0.1), w[2])
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 10000) -> DataFrame:
@@ -201,23 +270,22 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 10000) ->
     """
     share = min(1.0, sample / max(1, labelled.count()))
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "toxic")
-    grammar_words = learn_insults(picked)
+    words, stems = learn_insults(picked), learn_stems(picked)
 
     def weigh(name: str):
         def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            strength = Grammar(grammar_words).strength
+            strength = Grammar(words, stems).strength
             for batch in batches(source):
-                yield pa.RecordBatch.from_pydict({
-                    name: batch[name], "strength": pa.array(map(strength, batch["text"].to_pylist()), pa.float64())})
+                weights = np.array([strength(text) for text in batch["text"].to_pylist()], float).reshape(-1, 2)
+                yield pa.RecordBatch.from_pydict({name: batch[name], "known": weights[:, 0], "by_stems": weights[:, 1]})
         return run
 
-    known = picked.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
-        weigh("toxic"), "toxic int, strength double").groupBy("toxic", "strength").count().collect()
-    rows = np.array([(r["strength"], r["toxic"], r["count"]) for r in known], float).reshape(-1, 3)
-    counts = rows[:, 2].astype(int)
-    slope, base = fit_curve(np.repeat(rows[:, 0], counts), np.repeat(rows[:, 1], counts))
-    weighed = docs.select("doc_id", "text").mapInArrow(weigh("doc_id"), "doc_id bigint, strength double")
-    return weighed.select("doc_id", (1 / (1 + F.exp(-(slope * F.col("strength") + base)))).alias("score"))
+    rows = np.array(picked.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
+        weigh("toxic"), "toxic int, known double, by_stems double").collect(), float).reshape(-1, 3)
+    known, by_stems, base = fit_curve(rows[:, 1:], rows[:, 0]).tolist()
+    weighed = docs.select("doc_id", "text").mapInArrow(weigh("doc_id"), "doc_id bigint, known double, by_stems double")
+    height = known * F.col("known") + by_stems * F.col("by_stems") + base
+    return weighed.select("doc_id", (1 / (1 + F.exp(-height))).alias("score"))
 
 
 def training_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
