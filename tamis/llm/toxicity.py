@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,7 +205,8 @@ def learn_stems(labelled: DataFrame, least_share: float = 0.005, least_forms: in
     dense in a text when it begins at least two words and one in a hundred. It
     must be so in ``least_share`` of the toxic texts, at least 30 times as often
     as elsewhere, and begin ``least_forms`` different words, so that a text that
-    was copied many times teaches nothing. Of stems that mean the same words the
+    was copied many times teaches nothing. Words are told apart by one of 63 bits,
+    so that a stem's counts stay small in every task. Of stems that mean the same words the
     longest is returned.
     """
     def dense(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,22 +218,22 @@ def learn_stems(labelled: DataFrame, least_share: float = 0.005, least_forms: in
                 for word in words:
                     for size in _STEM_SIZES:
                         if size < len(word):
-                            begun[word[:size]].append(word)
-                rows += [(toxic, stem, sorted(set(found))) for stem, found in begun.items()
+                            begun[word[:size]].append(1 << xxhash.xxh3_64_intdigest(word) % 63)
+                rows += [(toxic, stem, sum(set(found))) for stem, found in begun.items()
                          if len(found) >= max(2, len(words) / 100)]
             if rows:
                 toxic, stem, forms = zip(*rows)
                 yield pa.RecordBatch.from_pydict({"toxic": pa.array(toxic, pa.int32()), "stem": pa.array(stem),
-                                                  "forms": pa.array(forms, pa.list_(pa.string()))})
+                                                  "forms": pa.array(forms, pa.int64())})
 
     totals = labelled.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
     bad, good = totals["bad"] or 0, totals["all"] - (totals["bad"] or 0)
     if bad < 50 or good < 50:
         return []
     seen = (labelled.select(F.col("toxic").cast("int").alias("toxic"), "text")
-            .mapInArrow(dense, "toxic int, stem string, forms array<string>")
+            .mapInArrow(dense, "toxic int, stem string, forms bigint")
             .groupBy("stem").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"),
-                                 F.size(F.array_distinct(F.flatten(F.collect_list("forms")))).alias("forms")))
+                                 F.bit_count(F.bit_or("forms")).alias("forms")))
     telling = seen.where((F.col("bad") >= least_share * bad) & (F.col("forms") >= least_forms)
                          & (F.col("bad") / bad >= 30 * (F.col("all") - F.col("bad") + 0.5) / good))
     found = {row["stem"]: row["bad"] for row in telling.select("stem", "bad").collect()}
