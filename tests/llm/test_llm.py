@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tamis.llm import (chat, decontaminate, language, neighbors, packing, set_join, sharding, substrings,
                        token_files, toxicity)
 from tamis.llm.common import shingle_hashes
@@ -69,6 +70,15 @@ def test_packing_has_no_gaps_and_cuts_only_long_texts(odd, nothing):
     assert packing.pack_pieces(packing.token_pieces(nothing, default_tokenizer(), 2048), 2048).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(spark):
+    texts = {1: prose(1, 3000), 2: prose(2, 40), 3: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    rows = sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda r: (r.doc_id, r.start))
+    encode, end = encoder(default_tokenizer()).encode, np.uint32(0).tobytes()
+    for doc_id, text in texts.items():
+        assert b"".join(r.ids for r in rows if r.doc_id == doc_id) == encode(text) + end
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_packing_plan_places_every_piece_once(seed):
     rnd = random.Random(seed)
