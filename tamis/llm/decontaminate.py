@@ -1,6 +1,6 @@
 """Finding benchmark items that leaked into training texts.
 
-Rare runs of words that a text shares with an item are the seeds; around them,
+Runs of words that a text shares with an item are the seeds; around them,
 a local alignment scores how much of the item the text repeats, word for word
 or with words changed, added or left out.
 """
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.llm.common import batches, documents, run_hashes, signed, split_words, stored, word_hashes
@@ -20,7 +20,6 @@ from tamis.session import read_table
 
 _SEED = 4
 _PASSAGE = 128
-_STRETCH = 6
 _BITS = 24
 _REGION = "doc_id bigint, start int, words binary, at array<int>, seeds array<bigint>"
 
@@ -119,22 +118,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
     """Texts that repeat at least ``least`` of a benchmark item.
 
     One row per text, item and passage of the item: ``score`` and the stretch of
-    words ``word_start`` to ``word_end`` in the text. Each stretch of an item
-    keeps its own rarest seed, counted over all texts, so an item that leaked
-    into very many texts is found like any other. Texts or items that are
-    missing or empty match nothing.
+    words ``word_start`` to ``word_end`` in the text. Every seed of an item counts,
+    however many texts hold it, so other copies of an item never hide an edited
+    one. Texts or items that are missing or empty match nothing.
     """
     seeds = stored(benchmark_passages(items), "item-seeds")
     longest = (seeds.agg(F.max(F.length("item_words"))).first()[0] or 0) // 4
     regions = stored(seeded_regions(docs, seed_filter(seeds), longest + longest // 4 + 1), "regions")
     hits = regions.select("doc_id", "start", F.explode(F.arrays_zip("at", "seeds")).alias("hit")).select(
         "doc_id", "start", F.col("hit.at").alias("at"), F.col("hit.seeds").alias("seed"))
-    common = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-    stretch = Window.partitionBy("item_id", "passage", F.floor(F.col("item_at") / _STRETCH)).orderBy("n", "item_at")
-    rare = (seeds.join(common, "seed").withColumn("rank", F.row_number().over(stretch))
-            .where("rank = 1").drop("rank", "n"))
     near = F.round((F.col("at") - F.col("item_at")) / longest) if longest else F.lit(0)
-    pairs = (hits.join(rare.drop("item_words"), "seed")
+    pairs = (hits.join(seeds.drop("item_words"), "seed")
              .groupBy("doc_id", "start", "item_id", "passage", near.alias("place"))
              .agg(F.min(F.col("at") - F.col("item_at")).alias("offset")))
     passages = seeds.where("item_at = 0").select("item_id", "passage", "item_words").distinct()
@@ -143,7 +137,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
     found = (pairs.join(regions.select("doc_id", "start", "words"), ["doc_id", "start"])
              .join(passages, ["item_id", "passage"])
              .select("doc_id", "item_id", "passage", (F.col("start") + cut_at).alias("from"), "item_words",
-                     F.substring("words", 4 * cut_at + 1, F.lit(4 * (longest + 4 * side))).alias("words")))
+                     F.substring("words", 4 * cut_at + 1, F.lit(4 * (2 * longest + 2 * side))).alias("words")))
 
     def score(source: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in source:

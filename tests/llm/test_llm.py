@@ -207,6 +207,16 @@ def test_leaks_of_benchmark_items(spark, odd, nothing):
     assert decontaminate.find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_edited_leaks_are_found_beside_exact_ones(spark):
+    ship_package(spark)
+    item = prose(300, 40)
+    edited = [f"changed{k}" if k % 8 == 7 else word for k, word in enumerate(item.split())]
+    docs = [(1, f"{prose(301, 60)} {item}"), (2, f"{prose(302, 60)} {' '.join(edited)} {prose(303, 60)}")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                     spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
 def test_grammar_weighs_whole_clauses():
     def strength(text):
         return toxicity.Grammar().strength(text)[0]
