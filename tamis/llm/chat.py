@@ -22,17 +22,18 @@ def speaker_views(turns: DataFrame, turns_in_part: int = 64) -> DataFrame:
     others become users under their own names. ``loss_spans`` are the character
     ranges of the assistant's words with their end marks, the only ones to train
     on. A part covers ``turns_in_part`` turn numbers, so that a dialogue of any
-    length stays in small rows; a speaker who is silent in a part has no view of
-    it. Turns without a conversation or speaker have no view; equal turn numbers
-    are ordered by speaker and text; missing text counts as empty.
+    length stays in small rows; a speaker who is silent in a part has a view of
+    it too, without ``loss_spans``. Turns without a conversation or speaker have
+    no view; equal turn numbers are ordered by speaker and text; missing text
+    counts as empty.
     """
     part = F.floor(F.coalesce("turn", F.lit(0)) / turns_in_part).alias("part")
-    grouped = (turns.where("conv_id is not null and role is not null")
-               .groupBy("conv_id", part)
+    known = turns.where("conv_id is not null and role is not null")
+    grouped = (known.groupBy("conv_id", part)
                .agg(F.sort_array(F.collect_list(F.struct("turn", "role", _plain(F.col("text")).alias("text"))))
                     .alias("said")))
-    speakers = F.array_remove(F.array_distinct(F.col("said.role")), "system")
-    views = grouped.withColumn("speaker", F.explode(speakers))
+    speakers = known.where("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
+    views = grouped.join(speakers, "conv_id")
 
     def render(turn: Column) -> Column:
         own = turn["role"] == F.col("speaker")

@@ -275,3 +275,13 @@ def test_every_speaker_has_a_view(spark):
                         "<|user:bo|>\n<|end|>\n<|assistant|>\nBye<|end|>\n")
     assert [ana.text[s.start:s.end] for s in ana.loss_spans] == ["Hello < |end|><|end|>\n", "Bye<|end|>\n"]
     assert chat.speaker_views(turns.limit(0)).count() == 0
+
+
+def test_silent_speakers_have_a_view_of_every_part(spark):
+    # A made-up dialogue in which "bo" speaks only at the beginning.
+    turns = spark.createDataFrame([(1, k, "bo" if k == 1 else "ana", f"line {k}") for k in range(10)],
+                                  "conv_id bigint, turn int, role string, text string")
+    got = {(r.speaker, r.part): r for r in chat.speaker_views(turns, turns_in_part=4).collect()}
+    assert set(got) == {(speaker, part) for speaker in ("ana", "bo") for part in range(3)}
+    assert got["bo", 2].text == "<|user:ana|>\nline 8<|end|>\n<|user:ana|>\nline 9<|end|>\n"
+    assert got["bo", 2].loss_spans == []
