@@ -29,10 +29,16 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _FOUND = "key bigint, doc_id bigint, word_start int, word_end int, again boolean"
 
 
-def _least_runs(runs: np.ndarray) -> np.ndarray:
-    """Places of the least run of each paragraph, every place once."""
+def _least_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the least run of each paragraph, every place once.
+
+    Also the fewest and the most words that stand before the run in the
+    paragraphs it signs.
+    """
     windows = np.lib.stride_tricks.sliding_window_view(runs, _SLACK + 1)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    at, start, count = np.unique(windows.argmin(axis=1) + np.arange(len(windows)),
+                                 return_index=True, return_counts=True)
+    return at, at - (start + count - 1), at - start
 
 
 def _packed(bits: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
@@ -49,7 +55,7 @@ def paragraph_signatures(docs: DataFrame, bands: int = 1) -> DataFrame:
     """One row for each run that signs a paragraph: its place and a trace of its surroundings."""
     def sign(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(source, 1000):
-            keys, ids, places, before, after = [], [], [], [], []
+            keys, ids, places, before, after, fewest, most = [], [], [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = word_hashes(split_words(text))
                 if len(words) < PARAGRAPH or doc_id is None:
@@ -57,20 +63,23 @@ def paragraph_signatures(docs: DataFrame, bands: int = 1) -> DataFrame:
                 runs, bits = run_hashes(words, _RUN), (words % np.uint64(63)).astype(np.int64) + 1
                 for band in range(bands):
                     own = mix(runs + np.uint64(band)) if band else runs
-                    at = _least_runs(own)
+                    at, few, many = _least_runs(own)
                     keys.append(own[at])
                     ids.append(np.full(len(at), doc_id))
                     places.append(at)
                     before.append(_packed(bits, at - 1, -1))
                     after.append(_packed(bits, at + _RUN, 1))
+                    fewest.append(few)
+                    most.append(many)
             if keys:
                 yield pa.RecordBatch.from_pydict({
                     "key": signed(np.concatenate(keys)), "doc_id": np.concatenate(ids),
                     "at": np.concatenate(places).astype(np.int32), "before": np.concatenate(before),
-                    "after": np.concatenate(after)})
+                    "after": np.concatenate(after), "fewest": np.concatenate(fewest).astype(np.int8),
+                    "most": np.concatenate(most).astype(np.int8)})
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "key bigint, doc_id bigint, at int, before bigint, after bigint")
+        sign, "key bigint, doc_id bigint, at int, before bigint, after bigint, fewest tinyint, most tinyint")
 
 
 def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -83,12 +92,31 @@ def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return count
 
 
+def _paragraphs_left(columns: dict[str, np.ndarray], rows: np.ndarray, compared: list) -> Iterator[pa.RecordBatch]:
+    """Signed paragraphs that equal none of those compared, under a hash of all their words."""
+    for left in range(_SLACK + 1):
+        own = (columns["fewest"][rows] <= left) & (left <= columns["most"][rows])
+        for before, after in compared:
+            own &= (before < left) | (after < _SLACK - left)
+        row = rows[own]
+        if len(row):
+            head = columns["before"][row] & ((1 << 6 * left) - 1)
+            tail = columns["after"][row] & ((1 << 6 * (_SLACK - left)) - 1)
+            whole = mix(mix(columns["key"][row].view(np.uint64) + np.uint64(left)) ^ (head | tail << 6 * left).view(np.uint64))
+            start = (columns["at"][row] - left).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "key": signed(whole), "doc_id": columns["doc_id"][row], "word_start": start,
+                "word_end": start + np.int32(PARAGRAPH), "again": pa.nulls(len(row), pa.bool_())})
+
+
 def repeated_stretches(signatures: DataFrame) -> DataFrame:
     """Verified stretches of at least 50 words that occur more than once.
 
     Each run is compared with the first and with the previous one of its
     signature; the words that agree around it decide whether a whole paragraph
-    is the same. ``again`` is false for an occurrence that has none before it.
+    is the same. Paragraphs that equal neither meet all their equals under a
+    hash of their own, so that none is lost among variants that share a run.
+    ``again`` is false for an occurrence that has none before it.
     """
     def verify(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_is_repeat = False
@@ -98,10 +126,11 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
             repeats = np.zeros(len(first), bool)
             if fresh == 2:
                 repeats[1] = last_is_repeat
-            partners = []
+            partners, compared = [], []
             for other in (first[rows], rows - 1):
                 left = _alike(columns["before"][rows], columns["before"][other])
                 right = _alike(columns["after"][rows], columns["after"][other])
+                compared.append((left, right))
                 whole = left + right >= _SLACK
                 repeats[rows[whole]] = True
                 partners.append((rows[whole], other[whole], left[whole], right[whole]))
@@ -113,9 +142,14 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
                         "key": columns["key"][row], "doc_id": columns["doc_id"][row],
                         "word_start": (at - left[some]).astype(np.int32),
                         "word_end": (at + _RUN + right[some]).astype(np.int32), "again": np.full(len(row), again)})
+            yield from _paragraphs_left(columns, rows, compared)
             last_is_repeat = bool(repeats[-1])
 
-    return by_key(signatures, "key", "doc_id", "at").mapInArrow(verify, _FOUND)
+    found = stored(by_key(signatures, "key", "doc_id", "at").mapInArrow(verify, _FOUND), "stretches")
+    left, place = found.where("again is null"), F.struct("doc_id", "word_start")
+    firsts = left.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = left.join(firsts, "key").withColumn("again", place != F.col("first")).select(*found.columns)
+    return found.where("again is not null").unionByName(met)
 
 
 def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
@@ -128,7 +162,7 @@ def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
     fewer than 50 words, empty or missing ones and those without a ``doc_id``
     have no passages.
     """
-    found = stored(repeated_stretches(paragraph_signatures(docs, bands)), "stretches")
+    found = repeated_stretches(paragraph_signatures(docs, bands))
     found = (found.groupBy("doc_id", "word_start", "word_end", "key").agg(F.max("again").alias("repeat")))
     side = Window.partitionBy("doc_id", "repeat").orderBy("word_start", "word_end", "key")
     reach = F.max("word_end").over(side.rowsBetween(Window.unboundedPreceding, -1))

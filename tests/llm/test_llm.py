@@ -192,6 +192,20 @@ def test_repeated_passages(spark, odd, nothing):
     assert substrings.repeated_passages(nothing).count() == 0
 
 
+def test_repeats_among_variants_of_a_passage(spark):
+    # Made-up texts that share 49 words and go on in three ways, in turn.
+    ship_package(spark)
+    docs, want = [], set()
+    for group in range(20):
+        shared, ends = prose(400 + group, 49), [prose(1000 + 3 * group + k, 3) for k in range(3)]
+        for k, end in enumerate((0, 1, 2, 1, 2)):
+            doc_id = 10 * group + k
+            docs.append((doc_id, f"{prose(2000 + doc_id, 30)} {shared} {ends[end]} {prose(3000 + doc_id, 30)}"))
+            want |= {doc_id} if k > 2 else set()
+    got = substrings.repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in got if r["repeat"] and r.word_start <= 30 and r.word_end >= 82} >= want
+
+
 def test_leaks_of_benchmark_items(spark, odd, nothing):
     ship_package(spark)
     items = [(i, prose(200 + i, 40)) for i in range(5)] + [(8, None), (9, "")]
