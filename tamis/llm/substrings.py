@@ -3,9 +3,9 @@
 A text is read as overlapping paragraphs of 50 words, whatever its line ends,
 since copied passages seldom begin where a line does. The MinHash signature of
 a paragraph is the least hash among its runs of 40 words. Copies of a paragraph
-have the same signature, so one band finds all of them; more bands, each with
-hashes of its own, also find paragraphs whose copies were changed outside a run
-that another band picks.
+have the same signature, so one band finds all of them. A match needs 50 equal
+words in a row: copies that were changed more often than that are not found,
+whatever the number of bands.
 """
 
 from __future__ import annotations
