@@ -9,18 +9,17 @@ for less than "you idiot".
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.common import batches, documents
+from tamis.llm.common import batches, documents, shingle_hashes, signed, stored
 from tamis.session import read_table
 
 #: Insults in English, French, German and Spanish.
@@ -121,47 +120,57 @@ def _reports() -> Transducer:
 class Grammar:
     """The composed grammar and its lexicon.
 
-    ``stems`` are beginnings of words: any word that starts with one is an insult.
+    ``terms`` are further insults with weights of their own, 1 being that of a
+    known one. A term that ends in ``*`` stands for every word that begins so.
     """
 
-    def __init__(self, learned: list[str] = (), stems: list[str] = ()):
-        self.stem = re.compile("|".join(map(re.escape, stems))) if stems else None
+    def __init__(self, terms: dict[str, float] | None = None):
+        terms = terms or {}
         self.kinds = {w: kind for kind, words in (
-            ("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("insult", [*learned, *INSULTS]),
-            ("threat", THREATS)) for w in words}
+            ("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("insult", INSULTS), ("threat", THREATS))
+            for w in words}
+        self.words = {t: w for t, w in terms.items() if not t.endswith("*")}
+        self.stems = {t[:-1]: w for t, w in terms.items() if t.endswith("*")}
+        self.sizes = sorted({len(stem) for stem in self.stems})
         kinds = ["other", "report", "negation", "target", "insult", "threat", "abuse"]
         whole = _insults()
         for more in (_threats(), _targets(), _negations(), _reports()):
             whole = whole.then(more, kinds)
         self.steps, self.start = whole.steps, whole.start
         self.finder = ahocorasick.Automaton()
-        for word in [w for w, kind in self.kinds.items() if kind in ("insult", "threat")] + list(stems):
+        for word in [w for w, kind in self.kinds.items() if kind in ("insult", "threat")] + [*self.words, *self.stems]:
             self.finder.add_word(word, len(word))
         self.finder.make_automaton()
 
-    def clause(self, text: str) -> tuple[float, bool]:
-        """The weight of one lower-case clause, and whether it rests on stems alone."""
-        state, total, by_stem = self.start, 0.0, True
+    def own_weight(self, word: str) -> float:
+        """The weight of a learned insult; 0 for other words."""
+        if word in self.words:
+            return self.words[word]
+        return next((self.stems[word[:size]] for size in self.sizes if word[:size] in self.stems), 0.0)
+
+    def clause(self, text: str) -> tuple[float, float]:
+        """What known and what learned words of one lower-case clause weigh."""
+        state, known, learned = self.start, 0.0, 0.0
         for word in _WORD.findall(text):
-            kind = self.kinds.get(word, "other")
-            if kind in ("insult", "threat"):
-                by_stem = False
-            elif kind == "other" and self.stem and self.stem.match(word):
+            kind, own = self.kinds.get(word, "other"), 0.0
+            if kind == "other" and (own := self.own_weight(word)):
                 kind = "insult"
             state, _, weight = self.steps[state, kind]
-            total += weight
-        return max(0.0, total), by_stem
+            if own:
+                learned += own * weight
+            else:
+                known += weight
+        return max(0.0, known), max(0.0, learned)
 
-    def strength(self, text: str | None) -> tuple[float, float]:
-        """What the whole text's clauses weigh, by known words and by stems.
+    def strength(self, text: str | None) -> tuple[float, float, float]:
+        """What the whole text's clauses weigh: known words, learned words, and the latter in a hundred words.
 
-        Known words: the worst clause, and a little for each further one. Stems
-        also begin harmless words now and then, so that their clauses count by
-        how much of the text they are: their weight in a hundred words. A clause
-        that is repeated counts once.
+        Known words: the worst clause, and a little for each further one. Learned
+        words can be harmless now and then, so that their sum and their
+        density count. A clause that is repeated counts once.
         """
         text = (text or "").lower()
-        known, by_stems, done = [], {}, 0
+        known, learned, done = [], {}, 0
         for end, _ in self.finder.iter(text):
             if end < done:
                 continue
@@ -169,124 +178,134 @@ class Grammar:
             stop = _CLAUSE_END.search(text, end)
             done = stop.start() if stop else len(text)
             clause = text[start:done]
-            weight, by_stem = self.clause(clause)
-            if by_stem:
-                by_stems[hash(clause)] = weight
-            else:
-                known.append(weight)
+            certain, learned[clause] = self.clause(clause)
+            known.append(certain)
         known.sort(reverse=True)
-        return (known[0] + 0.25 * min(4.0, sum(known[1:])) if known else 0.0,
-                100 * sum(by_stems.values()) / (len(text.split()) + 50) if by_stems else 0.0)
+        total = sum(learned.values())
+        return (known[0] + 0.25 * min(4.0, sum(known[1:])) if known else 0.0, min(total, 20.0),
+                min(100 * total / (len(text.split()) + 50), 20.0) if total else 0.0)
 
 
-def learn_insults(labelled: DataFrame, least_share: float = 0.1, most: int = 200) -> list[str]:
-    """Words that occur in many toxic texts and hardly in others.
+def one_of_each(labelled: DataFrame) -> DataFrame:
+    """``labelled`` with one text for each group of copies, also lightly edited ones.
 
-    A word must occur in ``least_share`` of the toxic texts and at least 30
-    times as often there as elsewhere, so that a text that was copied a few
-    times teaches nothing.
+    Copies share the least hash of their five-word shingles, and with it their label.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"(\p{L}{3,})"), 1))
-    totals = labelled.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
-    bad, good = totals["bad"] or 0, totals["all"] - (totals["bad"] or 0)
-    if bad < 50 or good < 50:
-        return []
-    seen = (labelled.select("toxic", F.explode(words).alias("word")).groupBy("word")
-            .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")))
-    telling = seen.where((F.col("bad") >= least_share * bad)
-                         & (F.col("bad") / bad >= 30 * (F.col("all") - F.col("bad") + 0.5) / good))
-    return [r["word"] for r in telling.orderBy(F.desc("bad"), "word").limit(most).collect()]
-
-
-def learn_stems(labelled: DataFrame, least_share: float = 0.005, least_forms: int = 8) -> list[str]:
-    """Beginnings of words that are dense in toxic texts and hardly ever in others.
-
-    They stand for the insults of languages that inflect and compound. A stem is
-    dense in a text when it begins at least two words and one in a hundred. It
-    must be so in ``least_share`` of the toxic texts, at least 30 times as often
-    as elsewhere, and begin ``least_forms`` different words, so that a text that
-    was copied many times teaches nothing. Words are told apart by one of 63 bits,
-    so that a stem's counts stay small in every task. Of stems that mean the same words the
-    longest is returned.
+    def sign(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(source):
+            least = [signed(hashes.min()[None])[0] if len(hashes) else 0
+                     for hashes in map(shingle_hashes, batch["text"].to_pylist())]
+            yield batch.append_column("family", pa.array(least, pa.int64()))
+
+    signed_texts = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
+        sign, "toxic int, text string, family bigint")
+    return signed_texts.dropDuplicates(["toxic", "family"]).drop("family")
+
+
+def _surprise(bad: np.ndarray, all_bad: int, good: np.ndarray, all_good: int) -> np.ndarray:
+    """Twice the log-likelihood ratio of two shares against one common share."""
+    def part(seen, expected):
+        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / expected), 0.0)
+
+    share = (bad + good) / (all_bad + all_good)
+    return 2 * (part(bad, all_bad * share) + part(good, all_good * share)
+                + part(all_bad - bad, all_bad * (1 - share) + 1e-9) + part(all_good - good, all_good * (1 - share) + 1e-9))
+
+
+def learn_terms(labelled: DataFrame, least_texts: int = 5, least_surprise: float = 30.0) -> dict[str, float]:
+    """Words, and beginnings of words, that tell toxic texts from others, with their weights.
+
+    A word must stand in ``least_texts`` toxic texts, whatever their language,
+    and be so much commoner there that chance doesn't explain it, even among
+    millions of candidates. The same holds for a beginning, but only texts where
+    it begins two different words count, since one word may begin so by chance.
+    A term's weight is the log of how much commoner it is in toxic texts, 6
+    counting as much as a known insult. Of terms that begin one another only
+    the most telling is kept, so a stem stands for all forms of an inflected
+    insult. Texts should be different ones (see :func:`one_of_each`). With few
+    labels little is learned, and nothing without toxic ones.
     """
-    def dense(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = ["good", "bad", "good_seen", "bad_seen"]
+
+    def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, telling = (Counter(), Counter()), (Counter(), Counter())
         for batch in batches(source):
-            rows = []
             for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-                words = _LETTERS.findall((text or "").lower())
-                begun = defaultdict(list)
-                for word in words:
-                    for size in _STEM_SIZES:
-                        if size < len(word):
-                            begun[word[:size]].append(1 << xxhash.xxh3_64_intdigest(word) % 63)
-                rows += [(toxic, stem, sum(set(found))) for stem, found in begun.items()
-                         if len(found) >= max(2, len(words) / 100)]
-            if rows:
-                toxic, stem, forms = zip(*rows)
-                yield pa.RecordBatch.from_pydict({"toxic": pa.array(toxic, pa.int32()), "stem": pa.array(stem),
-                                                  "forms": pa.array(forms, pa.int64())})
-
-    totals = labelled.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
-    bad, good = totals["bad"] or 0, totals["all"] - (totals["bad"] or 0)
-    if bad < 50 or good < 50:
-        return []
-    seen = (labelled.select(F.col("toxic").cast("int").alias("toxic"), "text")
-            .mapInArrow(dense, "toxic int, stem string, forms bigint")
-            .groupBy("stem").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"),
-                                 F.bit_count(F.bit_or("forms")).alias("forms")))
-    telling = seen.where((F.col("bad") >= least_share * bad) & (F.col("forms") >= least_forms)
-                         & (F.col("bad") / bad >= 30 * (F.col("all") - F.col("bad") + 0.5) / good))
-    found = {row["stem"]: row["bad"] for row in telling.select("stem", "bad").collect()}
-    stems: list[str] = []
-    for stem in sorted(found, key=lambda x: (len(x), x)):
-        longer = (found[x] for x in found if len(x) == len(stem) + 1 and x.startswith(stem))
-        if not stem.startswith(tuple(stems)) and max(longer, default=0) < 0.9 * found[stem]:
-            stems.append(stem)
-    return stems
+                words = set(_LETTERS.findall((text or "").lower()))
+                stems = Counter(word[:size] + "*" for word in words for size in _STEM_SIZES if size <= len(word))
+                seen[toxic].update([*words, *stems])
+                telling[toxic].update([*words, *(stem for stem, forms in stems.items() if forms > 1)])
+        terms = list(seen[0].keys() | seen[1].keys())
+        yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string())} | {
+            name: pa.array([side[t] for t in terms], pa.int64())
+            for name, side in zip(counts, (*telling, *seen))})
+
+    totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    all_good, all_bad = totals.get(0, 0), totals.get(1, 0)
+    found = (labelled.select("toxic", "text").mapInArrow(count, "term string, " + ", ".join(f"{c} bigint" for c in counts))
+             .groupBy("term").agg(*[F.sum(c).alias(c) for c in counts])
+             .where((F.col("bad") >= least_texts) & (F.col("bad") * all_good > 3 * F.col("good") * all_bad)).toPandas())
+    if found.empty:
+        return {}
+    found["surprise"] = _surprise(found["bad"].to_numpy(float), all_bad, found["good"].to_numpy(float), all_good)
+    found["weight"] = np.log((found["bad_seen"] + 0.5) / (all_bad + 1)) - np.log((found["good_seen"] + 0.5) / (all_good + 1))
+    known = {*INSULTS, *THREATS, *TARGETS, *NEGATIONS, *REPORTS}
+    found = found[(found["surprise"] >= least_surprise) & ~found["term"].isin(known)]
+    found["size"] = -found["term"].str.len()
+    kept, begun = {}, set()
+    for row in found.sort_values(["surprise", "size", "term"], ascending=[False, True, True]).itertuples():
+        bare = row.term.rstrip("*")
+        starts = [bare[:size] for size in range(1, len(bare) + 1)]
+        if bare not in begun and not any(start + "*" in kept for start in starts) and bare not in kept:
+            kept[row.term] = row.weight / 6
+            begun.update(starts)
+    return kept
 
 
 def fit_curve(strength: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Slopes and intercept of the logistic curve from both strengths to probability.
+    """Slopes and intercept of the logistic curve from the strengths to probability.
 
-    Newton's method with a weak pull towards slopes 2 and 1 and intercept -3,
-    which alone decides when there are no labels.
+    Newton's method with a weak pull towards slopes of 2, 1 and 0.5 and an
+    intercept of -3, which alone decides when there are no labels.
     """
     x = np.column_stack([strength, np.ones(len(strength))])
-    prior = np.array([2.0, 1.0, -3.0])
+    prior = np.array([2.0, 1.0, 0.5, -3.0])
     w = prior.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - toxic) + (w - prior)
-        bend = (x * (p * (1 - p))[:, None]).T @ x + np.eye(3)
+        bend = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w))
         w = w - np.linalg.solve(bend, slope)
-    return np.append(np.maximum(w[:2], 0.1), w[2])
+    return np.append(np.maximum(w[:-1], 0.01), w[-1])
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 10000) -> DataFrame:
     """``score`` of every whole text: how likely it is to be labelled toxic.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1). At most ``sample`` of its
-    rows, picked by a hash of the text, teach the grammar new insults and set
-    the curve from its weights to probabilities. Empty and missing texts get the
-    score of a text without any match.
+    ``labelled`` has ``text`` and ``toxic`` (0 or 1). At most about ``sample`` of
+    its rows, picked by a hash of the text, teach the grammar new insults and
+    set the curve from its weights to probabilities. Empty and missing texts get
+    the score of a text without any match.
     """
     share = min(1.0, sample / max(1, labelled.count()))
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "toxic")
-    words, stems = learn_insults(picked), learn_stems(picked)
+    picked = stored(one_of_each(picked), "labelled")
+    terms = learn_terms(picked)
+    names = ("known", "learned", "density")
+    schema = ", ".join(f"{name} double" for name in names)
 
-    def weigh(name: str):
+    def weigh(key: str):
         def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            strength = Grammar(words, stems).strength
+            strength = Grammar(terms).strength
             for batch in batches(source):
-                weights = np.array([strength(text) for text in batch["text"].to_pylist()], float).reshape(-1, 2)
-                yield pa.RecordBatch.from_pydict({name: batch[name], "known": weights[:, 0], "by_stems": weights[:, 1]})
+                weights = np.array([strength(text) for text in batch["text"].to_pylist()], float).reshape(-1, 3)
+                yield pa.RecordBatch.from_pydict({key: batch[key], **dict(zip(names, weights.T))})
         return run
 
-    rows = np.array(picked.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
-        weigh("toxic"), "toxic int, known double, by_stems double").collect(), float).reshape(-1, 3)
-    known, by_stems, base = fit_curve(rows[:, 1:], rows[:, 0]).tolist()
-    weighed = docs.select("doc_id", "text").mapInArrow(weigh("doc_id"), "doc_id bigint, known double, by_stems double")
-    height = known * F.col("known") + by_stems * F.col("by_stems") + base
+    rows = np.array(picked.mapInArrow(weigh("toxic"), f"toxic int, {schema}").collect(), float).reshape(-1, 4)
+    *slopes, base = fit_curve(rows[:, 1:], rows[:, 0]).tolist()
+    weighed = docs.select("doc_id", "text").mapInArrow(weigh("doc_id"), f"doc_id bigint, {schema}")
+    height = sum((slope * F.col(name) for slope, name in zip(slopes, names)), F.lit(base))
     return weighed.select("doc_id", (1 / (1 + F.exp(-height))).alias("score"))
 
 

@@ -241,20 +241,6 @@ def test_grammar_weighs_whole_clauses():
     assert strength(None) == strength("") == strength("a fine day") == 0
 
 
-def test_stems_count_by_how_much_of_a_text_they_are():
-    grammar = toxicity.Grammar(stems=["grumb"])
-    short, long = (grammar.strength("Grumbler! " + "a fine day " * n) for n in (1, 500))
-    assert short[0] == long[0] == 0 and short[1] > 10 * long[1] > 0
-    assert grammar.strength("grumbler. " * 50)[1] < grammar.strength("grumbler. grumbling. grumbles." + " day" * 47)[1]
-
-
-def test_stems_are_learned_from_many_forms_not_from_copies(spark):
-    # Made-up texts: "zork..." begins many words of toxic ones, "plim..." the same few words of copies.
-    toxic = [(f"zork{chr(97 + k % 20)}a is zork{chr(97 + k % 17)}b plimab and plimac", 1) for k in range(60)]
-    clean = [(f"a quiet text number {k} about nothing", 0) for k in range(300)]
-    assert toxicity.learn_stems(spark.createDataFrame(toxic + clean, "text string, toxic int")) == ["zork"]
-
-
 def test_toxicity_on_held_out_rows(spark, data_root, odd, nothing):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
