@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions import text as T
+from tamis.operators.ordering import top_k_per_group
+from tamis.session import stored
 
 
 def word_count(df: DataFrame, col: str = "line", mode: str = "delimiters",
@@ -40,6 +42,23 @@ def top_words(counts: DataFrame, k: int, word: str = "word", n: str = "n") -> Da
     return top.select(F.row_number().over(w).cast("int").alias("rank"), word, n)
 
 
+def keywords(df: DataFrame, by: str, k: int, col: str = "line") -> DataFrame:
+    """The k words that set each value of ``by`` apart: ``rank``, ``word``, ``n``, ``weight``.
+
+    A word weighs its occurrences times the log of how few groups have it; one
+    that all have is left out. Words are counted once, and both the number of
+    groups and the number of those with a word come from these counts, so the
+    vocabulary may be of any size.
+    """
+    counts = stored(word_count(df, col, by=[by]), "word_counts")
+    total = counts.select(by).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") < total)
+    weighed = counts.join(spread, "word").select(
+        by, "word", "n", (F.col("n") * F.log((total + 1.0) / (F.col("_df") + 1.0))).alias("weight"))
+    ranked = top_k_per_group(weighed, [by], [F.round("weight", 6).desc(), F.col("word").asc()], k)
+    return ranked.select(by, "rank", "word", "n", "weight")
+
+
 def char_frequency(df: DataFrame, col: str = "line", by: list[str] | None = None) -> DataFrame:
     """Occurrences of each code point, spaces and punctuation included."""
     by = by or []

@@ -16,6 +16,7 @@ from tamis.sources import files
 
 TOP_WORDS_K = 50
 TOP_WORDS_LOWER_K = 20
+KEYWORDS_PER_FILE = 10
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,6 +61,11 @@ def top_words_lower(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.top_words(word_count_lower(spark, base_dir), TOP_WORDS_LOWER_K)
 
 
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words of every file that set it apart from the others."""
+    return X.keywords(_lines(spark, base_dir), "file_name", KEYWORDS_PER_FILE)
+
+
 def char_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each code point per source file."""
     return X.char_frequency(_lines(spark, base_dir).select("file_name", "line"),
@@ -138,3 +144,18 @@ CORPUS_ROUND_TRIP_SQL = """
 SELECT line FROM text_lines
 WHERE line IS NOT NULL AND NOT regexp_matches(line, '[\\n\\r]')
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (
+  SELECT file_name, word, count(*) AS n
+  FROM (SELECT file_name, unnest(regexp_split_to_array(line, '[ \\t\\n\\r\\f,;.:!?"'']+')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY ALL),
+weighed AS (
+  SELECT file_name, word, n,
+         n * ln(((SELECT count(DISTINCT file_name) FROM counts) + 1) / (count(*) OVER (PARTITION BY word) + 1)) AS weight
+  FROM counts)
+SELECT file_name, rank, word, n, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(weight, 6) DESC, word)::INTEGER AS rank
+  FROM weighed WHERE weight > 0)
+WHERE rank <= {KEYWORDS_PER_FILE}
+"""

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions import cleaning as C
 from tamis.operators import enrich as E
+from tamis.operators import graph as G
 from tamis.operators import ordering as O
-from tamis.session import read_table, work_dir
+from tamis.session import read_table, stored, work_dir
 from tamis.sources import files
 
 AS_OF = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
@@ -41,9 +42,13 @@ def clean(people: DataFrame) -> DataFrame:
     cols = ["row_no", "id", "email", "first_name", "last_name", "gender", "age", "money",
             "registration", "last_seen", "address", "phone", "preference"]
     step5 = O.keep_first(step4, ["email"], [F.col("row_no")], [c for c in cols if c != "email"])
+    return step5.select("row_no", "id", "email", *contact_fields(), "phone", "preference")
+
+
+def contact_fields() -> list[Column]:
+    """The typed and normalized fields of one contact record."""
     registration = C.parse_date("registration", "yyyy/MM/dd")
-    return step5.select(
-        "row_no", "id", "email",
+    return [
         C.join_names("first_name", "last_name").alias("full_name"),
         C.gender_code("gender").alias("gender"),
         C.to_int_part("age").alias("age"),
@@ -51,7 +56,49 @@ def clean(people: DataFrame) -> DataFrame:
         registration.alias("registration"),
         F.coalesce(C.epoch_seconds("last_seen"), registration.cast("timestamp")).alias("last_seen"),
         C.piece("address", ", ", 1).alias("country"),
-        "phone", "preference")
+    ]
+
+
+def mailbox() -> Column:
+    """The record's mailbox without ``+alias``; null where the address is unusable."""
+    return F.when(C.email_is_valid("email_address"), C.canonical_email("email_address"))
+
+
+def valid_phone() -> Column:
+    return F.when(C.phone_is_valid("phone"), F.col("phone"))
+
+
+def identities(people: DataFrame) -> DataFrame:
+    """Every record with its ``person``, the lowest row number it is connected with.
+
+    Records belong together when they share an id, a mailbox or a valid phone
+    number, directly or through other records.
+    """
+    groups = G.shared_value_groups(people, "row_no", [F.nullif("id", F.lit("")), mailbox(), valid_phone()])
+    return groups.select("row_no", F.col("group").alias("person"), F.col("n_rows").alias("n_records"))
+
+
+def people_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contact records grouped by the person they belong to."""
+    return identities(_people(spark, base_dir))
+
+
+def merged_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One contact per person; gaps of the first record are filled from later ones.
+
+    Each field is the lowest record's that has one, taken as a minimum that is
+    combined within each task, so a person with very many records costs no more
+    than others.
+    """
+    people = _people(spark, base_dir)
+    records = people.select("row_no", mailbox().alias("email"), valid_phone().alias("phone"), *contact_fields())
+    firsts = ["full_name", "gender", "age", "dollars", "registration", "country"]
+    filled = {c: F.col(c).isNotNull() & (F.col(c).cast("string") != "") for c in firsts}
+    return (records.join(identities(people), "row_no").groupBy("person", "n_records").agg(
+        *[F.min(F.when(filled[c], F.struct("row_no", c)))[c].alias(c) for c in firsts],
+        F.max("last_seen").alias("last_seen"),
+        F.sort_array(F.collect_set("email")).alias("emails"), F.sort_array(F.collect_set("phone")).alias("phones"))
+        .select("person", "n_records", *firsts[:5], "last_seen", "country", "emails", "phones"))
 
 
 def clean_people(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,17 +127,22 @@ def money_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("age").alias("mean_age"))
 
 
-def check_country(people: DataFrame, places: DataFrame, radius_km: float = MATCH_RADIUS_KM
-                  ) -> DataFrame:
+def nearest_countries(people: DataFrame, places: DataFrame) -> DataFrame:
+    """Records with usable coordinates: ``row_no``, ``declared``, and ``nearest`` at ``distance_km``."""
     lat, lon = C.to_double("lat"), C.to_double("lon")
     located = (people.select("row_no", "address", lat.alias("_lat"), lon.alias("_lon"))
                .where(F.col("_lat").between(-90.0, 90.0) & F.col("_lon").between(-180.0, 180.0)))
     near = E.nearest_point(located, "_lat", "_lon", places, "country", "capital_lat",
-                           "capital_lon", distance="distance_km", nearest="_nearest")
-    point_country = F.when(F.col("distance_km") <= radius_km, F.col("_nearest"))
+                           "capital_lon", distance="distance_km", nearest="nearest")
+    return near.withColumn("declared", C.piece("address", ", ", 1))
+
+
+def check_country(people: DataFrame, places: DataFrame, radius_km: float = MATCH_RADIUS_KM
+                  ) -> DataFrame:
+    near = nearest_countries(people, places)
+    point_country = F.when(F.col("distance_km") <= radius_km, F.col("nearest"))
     names = places.select(F.col("country").alias("_pc"), F.col("country_name").alias("_pname"))
     out = (near.withColumn("point_country", point_country)
-           .withColumn("declared", C.piece("address", ", ", 1))
            .join(names, F.col("point_country") == F.col("_pc"), "left"))
     ok = F.coalesce(F.col("point_country").isNotNull() & (F.col("_pname") == F.col("declared")),
                     F.lit(False))
@@ -103,6 +155,22 @@ def check_people_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_country(_people(spark, base_dir), read_table(spark, base_dir, "country_ref"))
 
 
+def people_country_mismatch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per declared country, how many records lie nearest another country's capital.
+
+    The mismatching records are written to ``out_dir`` (Parquet) for review.
+    """
+    places = read_table(spark, base_dir, "country_ref")
+    near = nearest_countries(_people(spark, base_dir), places).where("declared is not null")
+    names = places.select(F.col("country").alias("nearest"), "country_name")
+    records = stored(near.join(names, "nearest").select(
+        "row_no", "declared", "nearest", (F.col("country_name") != F.col("declared")).alias("mismatch")), "nearest")
+    records.where("mismatch").drop("mismatch").write.parquet(out_dir or work_dir(spark, "country_mismatch"))
+    return (records.groupBy(F.col("declared").alias("country"))
+            .agg(F.count(F.lit(1)).alias("n_people"), F.count_if("mismatch").alias("n_mismatch"))
+            .withColumn("pct_mismatch", 100.0 * F.col("n_mismatch") / F.col("n_people")))
+
+
 ROUND_TRIP_COLUMNS = ["row_no", "id", "first_name", "last_name", "email_address", "address"]
 
 

@@ -50,6 +50,17 @@ def most_liked_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.most_liked(_posts(spark, base_dir), _follows(spark, base_dir), FEED_SIZE)
 
 
+def unseen_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every viewer, the ten unseen posts of followed accounts that most friends liked."""
+    return G.unseen_feed(_posts(spark, base_dir), _follows(spark, base_dir), read_table(spark, base_dir, "reactions"),
+                         FEED_SIZE)
+
+
+def suggested_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every user, the ten unfollowed accounts that most accounts they follow do follow."""
+    return G.suggested_accounts(_follows(spark, base_dir), FEED_SIZE)
+
+
 def accounts_by_mean_likes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Followed accounts ranked by mean likes of their original posts."""
     accounts = G.ranked_accounts(_posts(spark, base_dir), _follows(spark, base_dir))
@@ -106,3 +117,31 @@ SELECT o.post_id,
        (SELECT count(*) - 1 FROM tree t WHERE t.root = o.post_id)::BIGINT AS n_total
 FROM posts o WHERE o.parent_id IS NULL
 """
+
+UNSEEN_FEED_SQL = f"""
+WITH edges AS (SELECT DISTINCT user_from, user_to FROM follows),
+likes AS (SELECT DISTINCT user_id, post_id FROM reactions WHERE action = 'like')
+SELECT viewer, rank, post_id, friend_likes FROM (
+  SELECT viewer, post_id, friend_likes,
+         row_number() OVER (PARTITION BY viewer ORDER BY friend_likes DESC, post_id)::INTEGER AS rank
+  FROM (SELECT a.user_from AS viewer, p.post_id, count(DISTINCT l.user_id) AS friend_likes
+        FROM posts p JOIN edges a ON a.user_to = p.user_id
+        JOIN likes l ON l.post_id = p.post_id JOIN edges f ON f.user_from = a.user_from AND f.user_to = l.user_id
+        WHERE p.parent_id IS NULL AND NOT EXISTS (
+          SELECT 1 FROM reactions r WHERE r.action = 'view' AND r.user_id = a.user_from AND r.post_id = p.post_id)
+        GROUP BY ALL))
+WHERE rank <= {FEED_SIZE}
+"""
+
+SUGGESTED_ACCOUNTS_SQL = f"""
+WITH edges AS (SELECT DISTINCT user_from, user_to FROM follows)
+SELECT viewer, rank, account, n_common FROM (
+  SELECT viewer, account, n_common,
+         row_number() OVER (PARTITION BY viewer ORDER BY n_common DESC, account)::INTEGER AS rank
+  FROM (SELECT a.user_from AS viewer, b.user_to AS account, count(DISTINCT a.user_to) AS n_common
+        FROM edges a JOIN edges b ON b.user_from = a.user_to
+        WHERE b.user_to <> a.user_from AND NOT EXISTS (
+          SELECT 1 FROM edges e WHERE e.user_from = a.user_from AND e.user_to = b.user_to)
+        GROUP BY ALL))
+WHERE rank <= {FEED_SIZE}
+"""

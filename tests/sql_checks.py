@@ -11,7 +11,7 @@ from collections import Counter
 TABLES = [
     "text_lines", "listings", "people", "products", "ip_blocks", "country_ref",
     "fx_rates", "wine_purchases", "posts", "follows", "web_pages", "customer",
-    "nation", "region", "supplier", "part", "orders", "lineitem",
+    "nation", "region", "supplier", "part", "orders", "lineitem", "reactions", "claims", "care_regions",
 ]
 
 

@@ -16,6 +16,8 @@ CASES = [
     ("most_liked_feed", "MOST_LIKED_FEED_SQL"),
     ("accounts_by_mean_likes", "ACCOUNTS_BY_MEAN_LIKES_SQL"),
     ("thread_reply_totals", "THREAD_REPLY_TOTALS_SQL"),
+    ("unseen_feed", "UNSEEN_FEED_SQL"),
+    ("suggested_accounts", "SUGGESTED_ACCOUNTS_SQL"),
 ]
 
 
