@@ -1,4 +1,4 @@
-"""Shared steps of the corpus operators: stored intermediates and word hashing."""
+"""Shared steps of the corpus operators: their input and word hashing."""
 
 from __future__ import annotations
 
@@ -10,25 +10,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.session import read_table, ship_package, work_dir
+from tamis.session import read_table, ship_package
 
 _MUL = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _SHIFT = np.uint64(33)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    Later steps then read files that survive the loss of an executor, and no
-    Python stage runs twice.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a data folder, ready for Python tasks."""
     ship_package(spark)

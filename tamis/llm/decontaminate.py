@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.common import batches, documents, run_hashes, signed, split_words, stored, word_hashes
-from tamis.session import read_table
+from tamis.llm.common import batches, documents, run_hashes, signed, split_words, word_hashes
+from tamis.session import read_table, stored
 
 _SEED = 4
 _PASSAGE = 128

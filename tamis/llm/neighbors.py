@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.common import stored
-from tamis.llm.components import connected_components
-from tamis.session import read_table, ship_package
+from tamis.operators.graph import connected_components
+from tamis.session import read_table, ship_package, stored
 
 _DEGREE = 12
 _AUDITED = 128

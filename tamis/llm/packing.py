@@ -18,8 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tamis.llm.common import batches, documents, stored, texts_only
+from tamis.llm.common import batches, documents, texts_only
 from tamis.llm.tokens import default_tokenizer, encoder
+from tamis.session import stored
 
 _END = np.uint32(0).tobytes()
 _PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "

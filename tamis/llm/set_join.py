@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.llm.buckets import by_key, groups
-from tamis.llm.common import batches, documents, mix, shingle_hashes, signed, stored
-from tamis.llm.components import connected_components
+from tamis.llm.common import batches, documents, mix, shingle_hashes, signed
+from tamis.operators.graph import connected_components
+from tamis.session import stored
 
 _CELLS = 1 << 18
 _BLOCK = 1 << 12

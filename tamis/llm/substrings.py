@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.buckets import by_key, groups
-from tamis.llm.common import batches, documents, mix, run_hashes, signed, split_words, stored, word_hashes
-from tamis.llm.components import connected_components
+from tamis.llm.common import batches, documents, mix, run_hashes, signed, split_words, word_hashes
+from tamis.operators.graph import connected_components
+from tamis.session import stored
 
 PARAGRAPH = 50
 _RUN = 40

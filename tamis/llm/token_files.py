@@ -27,9 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.common import batches, documents, stored, texts_only
+from tamis.llm.common import batches, documents, texts_only
 from tamis.llm.tokens import default_tokenizer, encoder
-from tamis.session import work_dir
+from tamis.session import stored, work_dir
 
 _MAGIC = b"TKZ1"
 _NO_ID = -2**63

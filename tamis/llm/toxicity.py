@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.common import batches, documents, shingle_hashes, signed, stored
-from tamis.session import read_table
+from tamis.llm.common import batches, documents, shingle_hashes, signed
+from tamis.session import read_table, stored
 
 #: Insults in English, French, German and Spanish.
 INSULTS = """
