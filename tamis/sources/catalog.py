@@ -2,9 +2,10 @@
 
 Plain Parquet has no UPDATE, so a changed table is written as a new version
 at a fresh location and the catalog name is re-pointed at it; readers of the
-old version are never overwritten mid-read. Keys and not-null columns are
+old version are never overwritten mid-read. Tables that grow by whole
+partitions take in new ones in place. Keys and not-null columns are
 declared in the table properties and enforced by checks
-(:func:`tamis.operators.constraints.check_constraints`), not by the storage.
+(:func:`tamis.plans.wine.check_constraints`), not by the storage.
 """
 
 from __future__ import annotations
@@ -63,6 +64,26 @@ def insert_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
     rows.write.insertInto(name)
 
 
+def create_partitioned_table(spark: SparkSession, name: str, columns: str, by: str) -> None:
+    """An empty table, split by column ``by``, that :func:`load_partitions` fills.
+
+    ``columns`` is a schema in SQL. An earlier table of that name is replaced.
+    """
+    drop_table(spark, name)
+    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet OPTIONS ('partitionOverwriteMode' = 'dynamic') "
+              f"PARTITIONED BY ({by}) LOCATION '{table_location(spark, name)}'")
+
+
+def load_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Add ``rows`` to a partitioned table; partitions that ``rows`` has are replaced.
+
+    Loading the same rows again therefore adds nothing, also after a load that
+    broke off, and other partitions keep their rows. A row that comes late must
+    be loaded together with the rest of its partition.
+    """
+    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+
+
 def snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Store a result that later changes to its inputs do not affect."""
     return create_table(spark, name, df)
