@@ -77,12 +77,12 @@ def money_amount(col: Column | str, decimal_mark: str = ".") -> Column:
         digits = F.regexp_replace(F.regexp_replace(digits, r"\.", ""), ",", ".")
     else:
         digits = F.regexp_replace(digits, ",", "")
-    return F.nullif(digits, F.lit("")).try_cast("double")
+    return to_double(digits)
 
 
 def dollar_text(col: Column | str) -> Column:
     """``$1,234.00`` -> 1234.0: ``$`` and ``,`` removed, null when unreadable."""
-    return F.translate(_c(col), "$,", "").try_cast("double")
+    return to_double(F.translate(_c(col), "$,", ""))
 
 
 def piece(col: Column | str, sep: str, index: int) -> Column:

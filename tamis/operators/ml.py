@@ -9,13 +9,18 @@ listing always lands on the same side.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (IDF, CountVectorizerModel, OneHotEncoder, RegexTokenizer,
                                 StopWordsRemover, StringIndexer, VectorAssembler)
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.text import TERM_PATTERN
+from tamis.session import cut_lineage
 
 
 def keyed_split(df: DataFrame, key: str, ratio: float = 0.9, seed: int = 999,
@@ -43,10 +48,15 @@ def sorted_vocabulary(df: DataFrame, col: str) -> list[str]:
     return [r["_t"] for r in rows]
 
 
-def stop_words() -> list[str]:
-    """English and French stop words of MLlib's default lists."""
-    return sorted(set(StopWordsRemover.loadDefaultStopWords("english"))
-                  | set(StopWordsRemover.loadDefaultStopWords("french")))
+def common_terms(tokens: DataFrame, col: str, min_rows: int) -> list[str]:
+    """Every term found in at least ``min_rows`` rows, sorted; possibly none."""
+    counts = tokens.select(F.explode(F.array_distinct(col)).alias("_t")).groupBy("_t").count()
+    return [r["_t"] for r in counts.where(F.col("count") >= min_rows).orderBy("_t").collect()]
+
+
+def stop_words(languages: tuple[str, ...] = ("english", "french")) -> list[str]:
+    """Stop words of MLlib's default lists."""
+    return sorted({word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)})
 
 
 def tokenize(df: DataFrame, col: str, out: str, pattern: str = TERM_PATTERN) -> DataFrame:
@@ -55,8 +65,8 @@ def tokenize(df: DataFrame, col: str, out: str, pattern: str = TERM_PATTERN) ->
                           toLowercase=True).transform(df)
 
 
-def remove_stop_words(df: DataFrame, col: str, out: str) -> DataFrame:
-    return StopWordsRemover(inputCol=col, outputCol=out, stopWords=stop_words()).transform(df)
+def remove_stop_words(df: DataFrame, col: str, out: str, stop: list[str] | None = None) -> DataFrame:
+    return StopWordsRemover(inputCol=col, outputCol=out, stopWords=stop or stop_words()).transform(df)
 
 
 def term_count_model(vocabulary: list[str], col: str, out: str) -> CountVectorizerModel:
@@ -79,38 +89,47 @@ def category_index(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def feature_pipeline(text_vocab: list[str], amenity_vocab: list[str], categorical: list[str],
                      numeric: list[str], text_col: str = "text", amenities_col: str = "amenities",
-                     out: str = "features") -> Pipeline:
+                     out: str = "features", stop: list[str] | None = None) -> Pipeline:
     """Tokens, stop words, term counts (fixed vocabulary), IDF, one-hot
-    categories (unseen values ignored), amenity counts and numeric columns."""
-    stages = [
-        RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TERM_PATTERN, gaps=False,
-                       toLowercase=True),
-        StopWordsRemover(inputCol="_tokens", outputCol="_terms", stopWords=stop_words()),
-        term_count_model(text_vocab, "_terms", "_tf"),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        term_count_model(amenity_vocab, amenities_col, "_amenity_counts"),
-    ]
-    onehots = []
+    categories (unseen values ignored), amenity counts and numeric columns.
+
+    Without any term or amenity to count, these features are left out."""
+    stages, vectors = [], []
+    if text_vocab:
+        stages += [
+            RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TERM_PATTERN, gaps=False,
+                           toLowercase=True),
+            StopWordsRemover(inputCol="_tokens", outputCol="_terms", stopWords=stop or stop_words()),
+            term_count_model(text_vocab, "_terms", "_tf"),
+            IDF(inputCol="_tf", outputCol="_tfidf")]
+        vectors.append("_tfidf")
+    if amenity_vocab:
+        stages.append(term_count_model(amenity_vocab, amenities_col, "_amenity_counts"))
+        vectors.append("_amenity_counts")
     for c in categorical:
         stages.append(StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep",
                                     stringOrderType="frequencyDesc"))
         stages.append(OneHotEncoder(inputCol=f"_{c}_idx", outputCol=f"_{c}_vec",
                                     handleInvalid="keep", dropLast=True))
-        onehots.append(f"_{c}_vec")
-    stages.append(VectorAssembler(inputCols=["_tfidf", *onehots, "_amenity_counts", *numeric],
-                                  outputCol=out, handleInvalid="keep"))
+        vectors.append(f"_{c}_vec")
+    stages.append(VectorAssembler(inputCols=[*vectors, *numeric], outputCol=out, handleInvalid="keep"))
     return Pipeline(stages=stages)
 
 
 def fit_features(train: DataFrame, categorical: list[str], numeric: list[str],
-                 vocab_size: int = 200, text_col: str = "text",
-                 amenities_col: str = "amenities") -> PipelineModel:
-    """Fit the feature pipeline on training rows only."""
-    tokens = remove_stop_words(tokenize(train, text_col, "_tokens"), "_tokens", "_terms")
-    text_vocab = top_terms(tokens, "_terms", vocab_size)
+                 vocab_size: int = 200, text_col: str = "text", amenities_col: str = "amenities",
+                 min_rows: int | None = None, stop: list[str] | None = None) -> PipelineModel:
+    """Fit the feature pipeline on training rows only.
+
+    Text counts over its ``vocab_size`` most frequent terms, or, with
+    ``min_rows``, over all terms found in so many rows.
+    """
+    stop = stop or stop_words()
+    tokens = remove_stop_words(tokenize(train, text_col, "_tokens"), "_tokens", "_terms", stop)
+    text_vocab = top_terms(tokens, "_terms", vocab_size) if min_rows is None else common_terms(tokens, "_terms", min_rows)
     amenity_vocab = sorted_vocabulary(train, amenities_col)
     return feature_pipeline(text_vocab, amenity_vocab, categorical, numeric, text_col,
-                            amenities_col).fit(train)
+                            amenities_col, stop=stop).fit(train)
 
 
 def rmse(df: DataFrame, label: str = "label", prediction: str = "prediction") -> float | None:
@@ -148,17 +167,6 @@ def weighted_metrics(confusion: DataFrame) -> DataFrame:
         (F.sum("correct") / total).alias("accuracy"))
 
 
-def sparse_rows(df: DataFrame, key: str, vector: str, vocabulary: list[str], term: str = "term",
-                value: str = "value") -> DataFrame:
-    """A vector column as ``(key, term, value)`` rows for its non-zero entries."""
-    from pyspark.ml.functions import vector_to_array
-    vocab = F.array(*[F.lit(t) for t in vocabulary])
-    arr = vector_to_array(F.col(vector))
-    return (df.select(key, F.posexplode(arr).alias("_i", value))
-            .where(F.col(value) != 0)
-            .select(key, F.element_at(vocab, F.col("_i") + 1).alias(term), value))
-
-
 def sparse_pairs(df: DataFrame, key: str, counts: str, weights: str, vocabulary: list[str],
                  term: str = "term", n: str = "n", weight: str = "tfidf") -> DataFrame:
     """Two aligned vectors (term counts and their weights) as
@@ -173,10 +181,6 @@ def sparse_pairs(df: DataFrame, key: str, counts: str, weights: str, vocabulary:
                     F.col("_z.c").cast("int").alias(n), F.col("_z.w").alias(weight)))
 
 
-def label_column(col: str) -> Column:
-    return F.col(col).cast("double").alias("label")
-
-
 def index_categories(df: DataFrame, cols: list[str], keep_unseen: bool = False) -> DataFrame:
     """Index each column by descending frequency (ties by value) into
     ``<col>_idx``; rows with values unseen at fit time are dropped unless
@@ -199,31 +203,27 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
 
-def fit_linear(train: DataFrame, label: str = "label", features: str = "features",
-               reg: float = 0.01, mix: float = 0.8):
-    """Elastic-net linear regression (tolerance 1e-8, at most 1,000 iterations)."""
-    from pyspark.ml.regression import LinearRegression
-    return LinearRegression(featuresCol=features, labelCol=label, regParam=reg,
-                            elasticNetParam=mix, tol=1e-8, maxIter=1000).fit(train)
-
-
-def fit_forest_regressor(train: DataFrame, label: str = "label", features: str = "features",
-                         seed: int = 999):
-    """Random-forest regression with default settings and a fixed seed."""
-    from pyspark.ml.regression import RandomForestRegressor
-    return RandomForestRegressor(featuresCol=features, labelCol=label, seed=seed).fit(train)
+def holdout_errors(estimator, grid: list[dict], train: DataFrame, key: str,
+                   learn: Callable[[DataFrame], PipelineModel] | None = None,
+                   ratio: float = 0.7, seed: int = 7, threads: int = 4) -> list[float]:
+    """The error of every parameter point on training rows held out from its fit.
 
-
-def fit_forest_classifier(train: DataFrame, label: str = "label", features: str = "features",
-                          seed: int = 999):
-    """Random-forest classification with default settings and a fixed seed."""
-    from pyspark.ml.classification import RandomForestClassifier
-    return RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed).fit(train)
-
-
-def tune(estimator, grid, evaluator, train: DataFrame, train_ratio: float = 0.7, seed: int = 999):
-    """Grid search with a hold-out; returns the fitted search, whose best
-    model respects the evaluator's direction (``isLargerBetter``)."""
-    from pyspark.ml.tuning import TrainValidationSplit
-    return TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                                trainRatio=train_ratio, seed=seed, parallelism=4).fit(train)
+    All rows of a key are on the same side, so repeats of a row can't be
+    recognized, and ``learn`` fits the features on the fitting side alone.
+    A side without rows leaves every error at infinity.
+    """
+    sides = keyed_split(train, key, ratio, seed, out="_fit")
+    fit, held = sides.where("_fit"), sides.where("NOT _fit")
+    if fit.isEmpty() or held.isEmpty():
+        return [math.inf] * len(grid)
+    if learn:
+        features = learn(fit)
+        fit, held = (cut_lineage(features.transform(side).select("features", "label")) for side in (fit, held))
+    models = estimator.fitMultiple(fit, grid)
+
+    def error(_) -> tuple[int, float]:
+        at, model = next(models)
+        return at, rmse(model.transform(held))
+
+    with ThreadPool(threads) as pool:
+        return [value for _, value in sorted(pool.map(error, grid))]

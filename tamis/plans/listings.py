@@ -9,7 +9,9 @@ category indexes and models all start from the prepared rows.
 from __future__ import annotations
 
 import json
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tamis.operators import ordering as O
 from tamis.operators import relational as R
 from tamis.operators import stats as S
 from tamis.session import cut_lineage, read_table, work_dir
-from tamis.sources import files
+from tamis.sources import catalog, files
 
 # Integer fields with the default used when the text is unreadable or missing.
 INT_DEFAULTS = {"accommodates": 2, "bathrooms": 0, "bedrooms": 0, "beds": 0, "guests_included": 0}
@@ -33,6 +35,7 @@ TEXT_FIELDS = ["name", "summary", "description", "neighborhood_overview"]
 CATEGORICAL = ["room_type", "property_type", "neighbourhood"]
 PRICE_QUANTILE = 0.95
 VOCAB_SIZE = 200
+TERM_ROWS = 50  # training rows that must hold a term of the rating model
 HIST_BINS = 20
 DENSITY_POINTS = 50
 MEASURES = ["accommodates", "bathrooms", "bedrooms", "beds", "guests_included", "price",
@@ -89,9 +92,24 @@ def prepare_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare(_listings(spark, base_dir))
 
 
-def prepared_table(spark: SparkSession, base_dir: str, keep_scores: bool = False) -> DataFrame:
-    """The prepared listings materialized once in the shared checkpoint folder."""
-    return cut_lineage(prepare(_listings(spark, base_dir), keep_scores=keep_scores))
+def data_version(spark: SparkSession, base_dir: str) -> str:
+    """A name for the present state of the listings, from the files they are in."""
+    files_now = _listings(spark, base_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files_now.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    return f"{abs(int(state[0] or 0)) % 16**12:012x}_{state[1]}"
+
+
+def prepared_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prepared listings, stored as a table once for all jobs that read them.
+
+    The table belongs to the present state of the listings: once these change,
+    the next job prepares and stores them anew.
+    """
+    name = f"prepared_listings_{data_version(spark, base_dir)}"
+    if not spark.catalog.tableExists(name):
+        catalog.create_table(spark, name, prepare(_listings(spark, base_dir)), not_null=["listing_id"])
+    return spark.table(name)
 
 
 def weekly_price_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,36 +250,67 @@ def _split_prepared(spark: SparkSession, base_dir: str):
 
 
 def _save_outputs(spark: SparkSession, name: str, predictions: DataFrame, metrics: dict,
-                  model=None) -> str:
+                  models: dict[str, PipelineModel] | None = None) -> str:
+    """Write label and prediction as CSV, the metrics as JSON, and models that score prepared listings."""
     target = work_dir(spark, name)
     files.write_csv(predictions.select("label", "prediction"), f"{target}/predictions", header=False)
     spark.createDataFrame([(json.dumps(metrics),)], "value string").write.text(f"{target}/metrics")
-    if model is not None:
-        model.write().overwrite().save(f"{target}/model")
+    for part, model in (models or {}).items():
+        model.write().overwrite().save(f"{target}/{part}")
     return target
 
 
+def labelled(rows: DataFrame, label: str) -> DataFrame:
+    return rows.withColumn("label", F.col(label).cast("double"))
+
+
+def fit_model(train: DataFrame, numeric: list[str], estimator, params: dict | None = None, **features) -> PipelineModel:
+    """Features and model in one, fitted on ``train``, so that it scores prepared listings as they are."""
+    learned = M.fit_features(train, CATEGORICAL, numeric, **features)
+    model = estimator.fit(learned.transform(train).select("features", "label"), params or {})
+    return PipelineModel([learned, model])
+
+
+def predictions(model: PipelineModel, rows: DataFrame, *kept: str) -> DataFrame:
+    return model.transform(rows).select("listing_id", "label", *kept, "prediction")
+
+
+def errors_against_mean(pred: DataFrame, train: DataFrame) -> dict:
+    """The test error, and that of always predicting the training mean."""
+    mean = train.agg(F.avg("label")).first()[0]
+    return {"test_rmse": M.rmse(pred), "baseline_rmse": M.rmse(pred.withColumn("prediction", F.lit(mean)))}
+
+
 def _fit_regression(spark, base_dir, name, label, numeric, estimator, save_model):
-    train, test = _split_prepared(spark, base_dir)
-    features = M.fit_features(train, CATEGORICAL, numeric, VOCAB_SIZE)
-    tr = features.transform(train).withColumn("label", F.col(label).cast("double"))
-    te = features.transform(test).withColumn("label", F.col(label).cast("double"))
-    model = estimator.setFeaturesCol("features").setLabelCol("label").fit(tr)
-    pred = model.transform(te).select("listing_id", "label", "prediction")
-    pred = cut_lineage(pred)
-    mean = tr.agg(F.avg("label")).first()[0]
-    metrics = {"test_rmse": M.rmse(pred),
-               "baseline_rmse": M.rmse(pred.withColumn("prediction", F.lit(mean)))}
-    _save_outputs(spark, name, pred, metrics, model if save_model else None)
-    return pred
+    train, test = (labelled(side, label) for side in _split_prepared(spark, base_dir))
+    model = fit_model(train, numeric, estimator, vocab_size=VOCAB_SIZE)
+    pred = cut_lineage(predictions(model, test))
+    target = _save_outputs(spark, name, pred, errors_against_mean(pred, train), {"model": model} if save_model else None)
+    return pred, target
 
 
 def listing_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elastic-net linear model of weekly price; predictions for held-out listings."""
     from pyspark.ml.regression import LinearRegression
     lr = LinearRegression(regParam=0.01, elasticNetParam=0.8, tol=1e-8, maxIter=1000)
-    return _fit_regression(spark, base_dir, "listing_price_model", "weekly_price",
-                           NUMERIC_FEATURES, lr, save_model=True)
+    pred, target = _fit_regression(spark, base_dir, "listing_price_model", "weekly_price",
+                                   NUMERIC_FEATURES, lr, save_model=True)
+    saved = spark.createDataFrame([(f"{target}/model",)], "path string")
+    catalog.create_table(spark, f"listing_price_model_{data_version(spark, base_dir)}", saved)
+    return pred
+
+
+def new_listing_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A suggested weekly price for every listing without reviews, from the saved price model.
+
+    The model is fitted first only if none has been saved for these listings.
+    """
+    name = f"listing_price_model_{data_version(spark, base_dir)}"
+    if not spark.catalog.tableExists(name):
+        listing_price_model(spark, base_dir)
+    model = PipelineModel.load(spark.table(name).first().path)
+    new = typed(_listings(spark, base_dir)).where(F.coalesce("number_of_reviews", F.lit(0)) == 0)
+    return model.transform(new).select("listing_id", "weekly_price", F.col("prediction").alias("suggested"))
 
 
 def listing_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,7 +318,7 @@ def listing_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.ml.regression import RandomForestRegressor
     rf = RandomForestRegressor(seed=SPLIT_SEED)
     return _fit_regression(spark, base_dir, "listing_score_model", "mean_score",
-                           NUMERIC_FEATURES + ["weekly_price"], rf, save_model=False)
+                           NUMERIC_FEATURES + ["weekly_price"], rf, save_model=False)[0]
 
 
 def listing_class_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,22 +340,74 @@ def listing_class_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred
 
 
+def best_point(train: DataFrame, numeric: list[str], estimator, grid: list[dict],
+               vocab_sizes: list[int]) -> tuple[dict, int]:
+    """Parameters and vocabulary size with the lowest error on held-out training listings."""
+    errors = {}
+    for size in vocab_sizes:
+        learn = partial(M.fit_features, categorical=CATEGORICAL, numeric=numeric, vocab_size=size)
+        for at, error in enumerate(M.holdout_errors(estimator, grid, train, "listing_id", learn)):
+            errors[error, size, at] = grid[at]
+    _, size, at = best = min(errors)
+    return errors[best], size
+
+
 def _tuned(spark: SparkSession, base_dir: str, name: str, label: str, numeric: list[str],
-           estimator, grid, model_params: list[str], save_model: bool) -> DataFrame:
-    """Hold-out search (70/30) on training rows, best model refit on all of
-    them and scored on the held-out listings: ``(listing_id, label, prediction)``."""
-    from pyspark.ml.evaluation import RegressionEvaluator
-    train, test = _split_prepared(spark, base_dir)
-    features = M.fit_features(train, CATEGORICAL, numeric, VOCAB_SIZE)
-    tr = cut_lineage(features.transform(train).withColumn("label", F.col(label).cast("double")))
-    te = features.transform(test).withColumn("label", F.col(label).cast("double"))
-    search = M.tune(estimator, grid, RegressionEvaluator(metricName="rmse"),
-                    tr.select("features", "label"), 0.7, SPLIT_SEED)
-    best = search.bestModel
-    pred = cut_lineage(best.transform(te).select("listing_id", "label", "prediction"))
-    metrics = {"test_rmse": M.rmse(pred)}
-    metrics.update({p: best.getOrDefault(p) for p in model_params})
-    _save_outputs(spark, name, pred, metrics, best if save_model else None)
+           estimator, grid, save_model: bool) -> DataFrame:
+    """The best point of a 70/30 search, refit on all training rows and scored
+    on the held-out listings: ``(listing_id, label, prediction)``."""
+    train, test = (labelled(side, label) for side in _split_prepared(spark, base_dir))
+    params, size = best_point(train, numeric, estimator, grid, [VOCAB_SIZE])
+    model = fit_model(train, numeric, estimator, params, vocab_size=size)
+    pred = cut_lineage(predictions(model, test))
+    metrics = errors_against_mean(pred, train) | {p.name: v for p, v in params.items()}
+    _save_outputs(spark, name, pred, metrics, {"model": model} if save_model else None)
+    return pred
+
+
+def listing_score_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear models of the mean score, one with set and one with tuned
+    parameters; both predictions for held-out listings.
+
+    The search covers penalty, mixing and the size of the text vocabulary.
+    """
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+    train, test = (labelled(side, "mean_score") for side in _split_prepared(spark, base_dir))
+    numeric = NUMERIC_FEATURES + ["weekly_price"]
+    lr = LinearRegression(regParam=0.01, elasticNetParam=0.8, tol=1e-8, maxIter=1000)
+    plain = fit_model(train, numeric, lr, vocab_size=VOCAB_SIZE)
+    grid = (ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.15, 0.2, 0.25, 0.3])
+            .addGrid(lr.elasticNetParam, [0.01, 0.1, 0.5, 0.8]).build())
+    params, size = best_point(train, numeric, lr, grid, [30, 45, 60, 75, 90])
+    tuned = fit_model(train, numeric, lr, params, vocab_size=size)
+    both = plain.transform(test).select(*test.columns, F.col("prediction").alias("plain"))
+    pred = cut_lineage(predictions(tuned, both, "plain"))
+    metrics = {"tuned": errors_against_mean(pred, train) | {p.name: v for p, v in params.items()} | {"vocabSize": size},
+               "plain": errors_against_mean(pred.select("label", F.col("plain").alias("prediction")), train)}
+    _save_outputs(spark, "listing_score_linear", pred, metrics, {"tuned_model": tuned, "plain_model": plain})
+    return pred.select("listing_id", "label", F.col("plain").alias("prediction"), F.col("prediction").alias("tuned_prediction"))
+
+
+def rated(listings: DataFrame) -> DataFrame:
+    """Every listing with a readable rating and price, typed and defaulted, with all its text."""
+    text = listings.withColumn("name", C.join_text("name", "space"))
+    return labelled(typed(text), RATING).where("label is not null and price is not null")
+
+
+def listing_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random forest of the raw review rating over all rated listings;
+    predictions for held-out ones.
+
+    Text counts over every term found in at least 50 training rows, which may be none.
+    """
+    from pyspark.ml.regression import RandomForestRegressor
+    split = M.keyed_split(cut_lineage(rated(_listings(spark, base_dir))), "listing_id", TRAIN_SHARE, SPLIT_SEED)
+    train, test = split.where("is_train"), split.where("NOT is_train")
+    forest = RandomForestRegressor(seed=SPLIT_SEED, numTrees=20, maxDepth=5)
+    model = fit_model(train, NUMERIC_FEATURES + ["price"], forest, min_rows=TERM_ROWS, stop=M.stop_words(("english",)))
+    pred = cut_lineage(predictions(model, test))
+    _save_outputs(spark, "listing_rating_model", pred, errors_against_mean(pred, train), {"model": model})
     return pred
 
 
@@ -319,7 +420,7 @@ def listing_price_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0])
             .addGrid(lr.elasticNetParam, [0.2, 0.8]).build())
     return _tuned(spark, base_dir, "listing_price_model_tuned", "weekly_price", NUMERIC_FEATURES,
-                  lr, grid, ["regParam", "elasticNetParam"], save_model=True)
+                  lr, grid, save_model=True)
 
 
 def listing_price_forest_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,7 +431,7 @@ def listing_price_forest_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
     rf = RandomForestRegressor(seed=SPLIT_SEED)
     grid = ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).addGrid(rf.numTrees, [10, 20]).build()
     return _tuned(spark, base_dir, "listing_price_forest_tuned", "weekly_price", NUMERIC_FEATURES,
-                  rf, grid, ["maxDepth", "numTrees"], save_model=False)
+                  rf, grid, save_model=False)
 
 
 def listing_score_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -341,8 +442,7 @@ def listing_score_model_tuned(spark: SparkSession, base_dir: str) -> DataFrame:
     rf = RandomForestRegressor(seed=SPLIT_SEED)
     grid = ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).addGrid(rf.numTrees, [10, 20]).build()
     return _tuned(spark, base_dir, "listing_score_model_tuned", "mean_score",
-                  NUMERIC_FEATURES + ["weekly_price"], rf, grid, ["maxDepth", "numTrees"],
-                  save_model=False)
+                  NUMERIC_FEATURES + ["weekly_price"], rf, grid, save_model=False)
 
 
 def listing_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,32 +452,17 @@ def listing_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     The linear model is searched over penalty, mixing and vocabulary size,
     the forest over depth and number of trees.
     """
-    from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-    train, _ = _split_prepared(spark, base_dir)
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
+    from pyspark.ml.tuning import ParamGridBuilder
+    train = labelled(_split_prepared(spark, base_dir)[0], "weekly_price")
+    lr, rf = LinearRegression(tol=1e-8, maxIter=1000), RandomForestRegressor(seed=SPLIT_SEED)
+    linear = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).addGrid(lr.elasticNetParam, [0.2, 0.8]).build()
+    forest = ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).addGrid(rf.numTrees, [10, 20]).build()
     rows = []
-    for vocab_size in (100, 200):
-        features = M.fit_features(train, CATEGORICAL, NUMERIC_FEATURES, vocab_size)
-        data = cut_lineage(features.transform(train)
-                           .withColumn("label", F.col("weekly_price").cast("double"))
-                           .select("features", "label"))
-        lr = LinearRegression(tol=1e-8, maxIter=1000)
-        searches = [("linear", lr, ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0])
-                     .addGrid(lr.elasticNetParam, [0.2, 0.8]).build())]
-        if vocab_size == 200:
-            rf = RandomForestRegressor(seed=SPLIT_SEED)
-            searches.append(("forest", rf, ParamGridBuilder().addGrid(rf.maxDepth, [3, 5])
-                             .addGrid(rf.numTrees, [10, 20]).build()))
-        for model_name, est, grid in searches:
-            tvs = TrainValidationSplit(estimator=est, estimatorParamMaps=grid, evaluator=evaluator,
-                                       trainRatio=0.7, seed=SPLIT_SEED, parallelism=4)
-            fitted = tvs.fit(data)
-            for params, metric in zip(grid, fitted.validationMetrics):
-                named = {p.name: str(v) for p, v in params.items()}
-                named["vocabSize"] = str(vocab_size)
-                rows.append((model_name, named, float(metric)))
+    for name, estimator, grid, size in (("linear", lr, linear, 100), ("linear", lr, linear, 200), ("forest", rf, forest, 200)):
+        learn = partial(M.fit_features, categorical=CATEGORICAL, numeric=NUMERIC_FEATURES, vocab_size=size)
+        for params, error in zip(grid, M.holdout_errors(estimator, grid, train, "listing_id", learn)):
+            rows.append((name, {p.name: str(v) for p, v in params.items()} | {"vocabSize": str(size)}, float(error)))
     best = {}
     for m, p, v in rows:
         if m not in best or v < best[m]:

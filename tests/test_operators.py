@@ -273,7 +273,6 @@ def test_more_column_functions(spark):
 
 
 def test_ml_wrappers(spark):
-    from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.regression import LinearRegression
     from pyspark.ml.tuning import ParamGridBuilder
     from tamis.operators import ml as M
@@ -281,16 +280,15 @@ def test_ml_wrappers(spark):
     df = spark.createDataFrame(rows, "x double, cat string, y double")
     idx = M.index_categories(df, ["cat"])
     enc = M.assemble(M.one_hot(idx, ["cat_idx"]), ["x", "cat_idx_vec"]).withColumnRenamed("y", "label")
-    lin = M.fit_linear(enc, reg=0.0, mix=0.0)
+    lin = LinearRegression(tol=1e-8).fit(enc)
     assert abs(lin.coefficients[0] - 3.0) < 1e-6
     pred = lin.transform(enc)
     assert M.rmse(pred) < 1e-6
     lr = LinearRegression(tol=1e-8, maxIter=100)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 10.0]).build()
-    best = M.tune(lr, grid, RegressionEvaluator(metricName="rmse"), enc)
-    assert best.bestModel.getRegParam() == 0.0
-    forest = M.fit_forest_regressor(enc)
-    assert forest.getNumTrees == 20
+    errors = M.holdout_errors(lr, grid, enc, "x")
+    assert errors[0] < 1e-6 < errors[1]
+    assert M.holdout_errors(lr, grid, enc.limit(0), "x") == [float("inf")] * 2
 
 
 def test_coded_counts_equal_raw_counts(spark, odd):
