@@ -26,6 +26,8 @@ from tamis.session import stored
 PARAGRAPH = 50
 _RUN = 40
 _SLACK = PARAGRAPH - _RUN
+_BITS, _EACH = 12, 5
+_SIDES = ["before", "before_more", "after", "after_more"]
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _FOUND = "key bigint, doc_id bigint, word_start int, word_end int, again boolean"
 
@@ -43,12 +45,12 @@ def _least_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _packed(bits: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
-    """Six bits of each of the ten words that follow (or, backwards, precede) a place."""
-    out = np.zeros(len(at), np.int64)
+    """Twelve bits of each of the ten words that follow (or, backwards, precede) a place, five words to a number."""
+    out = np.zeros((len(at), _SLACK // _EACH), np.int64)
     for k in range(_SLACK):
         place = at + step * k
         inside = (place >= 0) & (place < len(bits))
-        out |= np.where(inside, bits[np.clip(place, 0, len(bits) - 1)], 0) << (6 * k)
+        out[:, k // _EACH] |= np.where(inside, bits[np.clip(place, 0, len(bits) - 1)], 0) << (_BITS * (k % _EACH))
     return out
 
 
@@ -61,7 +63,7 @@ def paragraph_signatures(docs: DataFrame, bands: int = 1) -> DataFrame:
                 words = word_hashes(split_words(text))
                 if len(words) < PARAGRAPH or doc_id is None:
                     continue
-                runs, bits = run_hashes(words, _RUN), (words % np.uint64(63)).astype(np.int64) + 1
+                runs, bits = run_hashes(words, _RUN), (words % np.uint64((1 << _BITS) - 1)).astype(np.int64) + 1
                 for band in range(bands):
                     own = mix(runs + np.uint64(band)) if band else runs
                     at, few, many = _least_runs(own)
@@ -75,24 +77,32 @@ def paragraph_signatures(docs: DataFrame, bands: int = 1) -> DataFrame:
             if keys:
                 yield pa.RecordBatch.from_pydict({
                     "key": signed(np.concatenate(keys)), "doc_id": np.concatenate(ids),
-                    "at": np.concatenate(places).astype(np.int32), "before": np.concatenate(before),
-                    "after": np.concatenate(after), "fewest": np.concatenate(fewest).astype(np.int8),
+                    "at": np.concatenate(places).astype(np.int32),
+                    **dict(zip(_SIDES, np.hstack([np.concatenate(before), np.concatenate(after)]).T.copy())), "fewest": np.concatenate(fewest).astype(np.int8),
                     "most": np.concatenate(most).astype(np.int8)})
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "key bigint, doc_id bigint, at int, before bigint, after bigint, fewest tinyint, most tinyint")
+        sign, f"key bigint, doc_id bigint, at int, {', '.join(f'{c} bigint' for c in _SIDES)}, fewest tinyint, most tinyint")
 
 
-def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _alike(columns: dict[str, np.ndarray], side: str, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """How many words in a row agree, from the run outwards."""
-    same, count = np.ones(len(x), bool), np.zeros(len(x), np.int32)
+    same, count = np.ones(len(rows), bool), np.zeros(len(rows), np.int32)
     for k in range(_SLACK):
-        a, b = (x >> (6 * k)) & 63, (y >> (6 * k)) & 63
+        bits = columns[side if k < _EACH else f"{side}_more"] >> (_BITS * (k % _EACH))
+        a, b = bits[rows] & ((1 << _BITS) - 1), bits[others] & ((1 << _BITS) - 1)
         same = same & (a == b) & (a > 0)
         count += same
     return count
 
 
+def _words(columns: dict[str, np.ndarray], side: str, rows: np.ndarray, count: int) -> np.ndarray:
+    """A hash of the ``count`` words next to the run."""
+    near, more = columns[side][rows], columns[f"{side}_more"][rows]
+    keep = lambda values, n: values & ((1 << _BITS * min(max(n, 0), _EACH)) - 1)
+    return mix(mix(keep(near, count).view(np.uint64)) + keep(more, count - _EACH).view(np.uint64))
+
+
 def _paragraphs_left(columns: dict[str, np.ndarray], rows: np.ndarray, compared: list) -> Iterator[pa.RecordBatch]:
     """Signed paragraphs that equal none of those compared, under a hash of all their words."""
     for left in range(_SLACK + 1):
@@ -101,9 +111,8 @@ def _paragraphs_left(columns: dict[str, np.ndarray], rows: np.ndarray, compared:
             own &= (before < left) | (after < _SLACK - left)
         row = rows[own]
         if len(row):
-            head = columns["before"][row] & ((1 << 6 * left) - 1)
-            tail = columns["after"][row] & ((1 << 6 * (_SLACK - left)) - 1)
-            whole = mix(mix(columns["key"][row].view(np.uint64) + np.uint64(left)) ^ (head | tail << 6 * left).view(np.uint64))
+            head, tail = _words(columns, "before", row, left), _words(columns, "after", row, _SLACK - left)
+            whole = mix(mix(mix(columns["key"][row].view(np.uint64) + np.uint64(left)) ^ head) + tail)
             start = (columns["at"][row] - left).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "key": signed(whole), "doc_id": columns["doc_id"][row], "word_start": start,
@@ -129,8 +138,10 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
                 repeats[1] = last_is_repeat
             partners, compared = [], []
             for other in (first[rows], rows - 1):
-                left = _alike(columns["before"][rows], columns["before"][other])
-                right = _alike(columns["after"][rows], columns["after"][other])
+                # A paragraph that overlaps its equal is no repeat of it.
+                apart = (columns["doc_id"][rows] != columns["doc_id"][other]) | (columns["at"][rows] - columns["at"][other] >= PARAGRAPH)
+                left = np.where(apart, _alike(columns, "before", rows, other), 0)
+                right = np.where(apart, _alike(columns, "after", rows, other), 0)
                 compared.append((left, right))
                 whole = left + right >= _SLACK
                 repeats[rows[whole]] = True
@@ -149,7 +160,8 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
     found = stored(by_key(signatures, "key", "doc_id", "at").mapInArrow(verify, _FOUND), "stretches")
     left, place = found.where("again is null"), F.struct("doc_id", "word_start")
     firsts = left.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = left.join(firsts, "key").withColumn("again", place != F.col("first")).select(*found.columns)
+    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("word_start") - F.col("first.word_start") >= PARAGRAPH)
+    met = left.join(firsts, "key").withColumn("again", apart).where(apart | (place == F.col("first"))).select(*found.columns)
     return found.where("again is not null").unionByName(met)
 
 
