@@ -37,13 +37,18 @@ _MANIFEST = "part int, path string, documents bigint, ids bigint, start bigint"
 _READ = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 4000, size: int = 65536) -> bytes:
+def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 4000, size: int = 65536,
+                     letters: int = 20_000) -> bytes:
     """A shared dictionary, trained on the ids of at most ``sample`` documents.
 
-    Returns nothing when there is too little text to train one; frames are
-    then compressed without it.
+    They are those with the least hash of ``doc_id`` over the whole table, so all
+    sources take part. At most ``letters`` characters of each are looked at, since a
+    dictionary helps the beginning of a frame most. Returns nothing when there
+    is too little text to train one; frames are then compressed without it.
     """
-    texts = [r["text"][:20000] for r in texts_only(docs).limit(sample).toLocalIterator()]
+    picked = (texts_only(docs).select(F.xxhash64("doc_id").alias("order"), F.substring("text", 1, letters).alias("text"))
+              .orderBy("order", "text").limit(sample))
+    texts = [r["text"] for r in picked.select("text").toLocalIterator()]
     encode = encoder(tokenizer).encode
     samples = [x for x in (_packed(encode(t)) for t in texts) if len(x) >= 8]
     try:
@@ -144,7 +149,8 @@ def read_token_files(manifest: DataFrame, folder: str, trained: bytes) -> DataFr
                 if rows:
                     yield _rows(rows)
 
-    return manifest.repartition(F.col("part")).mapInArrow(read, _READ)
+    # A stated number of partitions keeps adaptive execution from merging these few small rows into one task.
+    return manifest.repartition(max(1, manifest.count()), "part").mapInArrow(read, _READ)
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
