@@ -1,8 +1,10 @@
 """Finding benchmark items that leaked into training texts.
 
-Runs of words that a text shares with an item are the seeds; around them,
-a local alignment scores how much of the item the text repeats, word for word
-or with words changed, added or left out.
+Runs of three words that a text shares with an item are the seeds, so that copies
+with every fourth word changed still have some. Runs that many items have
+count only where the text has no rarer one nearby. Around the seeds, a local
+alignment scores how much of the item the text repeats, word for word or with
+words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -12,13 +14,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.common import batches, documents, run_hashes, signed, split_words, word_hashes
 from tamis.session import read_table, stored
 
-_SEED = 4
+_SEED = 3
+_STRETCH = 6
+_FEW_ITEMS = 8
 _PASSAGE = 128
 _BITS = 24
 _REGION = "doc_id bigint, start int, words binary, at array<int>, seeds array<bigint>"
@@ -57,8 +61,11 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return np.packbits(found)
 
 
-def seeded_regions(docs: DataFrame, bits: np.ndarray, around: int) -> DataFrame:
-    """Stretches of the texts that hold possible seeds, ``around`` words wider on both sides."""
+def seeded_regions(docs: DataFrame, bits: np.ndarray, around: int, widths: list[int]) -> DataFrame:
+    """Stretches of the texts that hold possible seeds, ``around`` words wider on both sides.
+
+    ``widths`` are the lengths of seeds in words: shorter items are seeds as a whole.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def find(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,16 +74,23 @@ def seeded_regions(docs: DataFrame, bits: np.ndarray, around: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = word_hashes(split_words(text))
-                runs = run_hashes(words, min(_SEED, len(words))) if len(words) else words
-                at = np.flatnonzero(have[(runs & np.uint64((1 << _BITS) - 1)).astype(np.int64)])
-                if not len(at):
+                hits, runs = [], []
+                for width in widths:
+                    own = run_hashes(words, width)
+                    hits.append(np.flatnonzero(have[(own & np.uint64((1 << _BITS) - 1)).astype(np.int64)]))
+                    runs.append(own[hits[-1]])
+                places, runs = np.concatenate(hits), np.concatenate(runs)
+                if not len(places):
                     continue
-                for group in np.split(at, np.flatnonzero(np.diff(at) > around) + 1):
+                order = np.argsort(places, kind="stable")
+                places, runs = places[order], runs[order]
+                for group in np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) > around) + 1):
                     for k in range(0, len(group), 4 * _PASSAGE):
-                        some = group[k:k + 4 * _PASSAGE]
+                        rows_here = group[k:k + 4 * _PASSAGE]
+                        some = places[rows_here]
                         low = max(0, int(some[0]) - around)
                         rows.append((doc_id, low, words[low:int(some[-1]) + around].astype("<u4").tobytes(),
-                                     (some - low).tolist(), signed(runs[some]).tolist()))
+                                     (some - low).tolist(), signed(runs[rows_here]).tolist()))
             if rows:
                 doc_id, low, region, at, seeds = zip(*rows)
                 yield pa.RecordBatch.from_pydict({
@@ -114,21 +128,37 @@ def align(texts: list[np.ndarray], items: list[np.ndarray], change: float = 1.5,
     return best / (2 * np.array([max(1, len(b)) for b in items])), end
 
 
+def telling_hits(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Hits without those of common seeds beside a rarer one.
+
+    A seed of at most eight items always counts. One of more items counts where no
+    rarer one lies among the same six words, so that a common phrase doesn't
+    lead to every item that has it.
+    """
+    spread = seeds.groupBy("seed").agg(F.count_distinct("item_id", "passage").alias("n_items"))
+    nearby = Window.partitionBy("doc_id", "start", F.expr(f"at div {_STRETCH}"))
+    return (hits.join(spread, "seed").withColumn("rarest", F.min("n_items").over(nearby))
+            .where(F.col("n_items") <= F.greatest("rarest", F.lit(_FEW_ITEMS))).drop("n_items", "rarest"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """Texts that repeat at least ``least`` of a benchmark item.
 
     One row per text, item and passage of the item: ``score`` and the stretch of
-    words ``word_start`` to ``word_end`` in the text. Every seed of an item counts,
-    however many texts hold it, so other copies of an item never hide an edited
-    one. Texts or items that are missing or empty match nothing.
+    words ``word_start`` to ``word_end`` in the text. How many texts hold a seed
+    doesn't matter, so other copies of an item never hide an edited one. An item
+    of one to three words is found wherever these stand in a row. Texts or
+    items that are missing or empty match nothing.
     """
     seeds = stored(benchmark_passages(items), "item-seeds")
     longest = (seeds.agg(F.max(F.length("item_words"))).first()[0] or 0) // 4
-    regions = stored(seeded_regions(docs, seed_filter(seeds), longest + longest // 4 + 1), "regions")
+    width = F.least(F.length("item_words") / 4, F.lit(_SEED)).cast("int")
+    widths = sorted(r[0] for r in seeds.select(width).distinct().collect()) or [_SEED]
+    regions = stored(seeded_regions(docs, seed_filter(seeds), longest + longest // 4 + 1, widths), "regions")
     hits = regions.select("doc_id", "start", F.explode(F.arrays_zip("at", "seeds")).alias("hit")).select(
         "doc_id", "start", F.col("hit.at").alias("at"), F.col("hit.seeds").alias("seed"))
     near = F.round((F.col("at") - F.col("item_at")) / longest) if longest else F.lit(0)
-    pairs = (hits.join(seeds.drop("item_words"), "seed")
+    pairs = (telling_hits(hits, seeds).join(seeds.drop("item_words"), "seed")
              .groupBy("doc_id", "start", "item_id", "passage", near.alias("place"))
              .agg(F.min(F.col("at") - F.col("item_at")).alias("offset")))
     passages = seeds.where("item_at = 0").select("item_id", "passage", "item_words").distinct()
