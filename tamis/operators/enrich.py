@@ -17,6 +17,8 @@ from tamis.functions.geo import haversine_km
 from tamis.session import cut_lineage
 
 BLOCK_BITS = 16
+CELL_BITS = 6
+CELL = 1 << CELL_BITS
 
 
 def range_lookup(df: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str,
@@ -24,27 +26,58 @@ def range_lookup(df: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str,
     """For each row, the payload of the range ``lo <= value <= hi`` with the smallest ``tie``.
 
     Rows with a null value or no matching range get nulls. The ranges are first
-    cut into disjoint pieces within blocks of 2^16 values, each with the payload
-    of its winning range. Every row then meets one piece at most in one join.
+    cut into disjoint pieces, each with the payload of its winning range. A row
+    is compared with the pieces of its block of 2^16 values or, where a block has
+    more than 64, with those of its 64 values, so with 65 at most.
+    """
+    pieces = cut_lineage(disjoint_pieces(ranges, lo, hi, payload, tie))
+    crowded = pieces.groupBy("_blk").agg((F.count(F.lit(1)) > CELL).alias("_crowded"))
+    pieces = pieces.join(crowded, "_blk").select("*", *[F.col(f"_best.{p}").alias(out_prefix + p) for p in payload]).drop("_best")
+    cells = F.sequence(F.shiftright("_from", CELL_BITS), F.shiftright("_to", CELL_BITS))
+    keyed = pieces.select("_from", "_to", *[out_prefix + p for p in payload], F.explode(F.when(
+        F.col("_crowded"), F.transform(cells, lambda c: F.struct(F.lit(True).alias("_fine"), c.alias("_key")))).otherwise(
+        F.array(F.struct(F.lit(False).alias("_fine"), F.col("_blk").alias("_key"))))).alias("_at")).select("*", "_at.*").drop("_at")
+    blocks = crowded.select(F.col("_blk").alias("_own"), "_crowded")
+    # Rows without a value are spread over keys that no block has.
+    apart = -1 - F.pmod(F.monotonically_increasing_id(), F.lit(997))
+    own = (df.withColumn("_own", F.coalesce(F.shiftright(F.col(value), BLOCK_BITS), apart)).join(blocks, "_own", "left")
+           .withColumn("_cell", F.when(F.col("_crowded"), F.shiftright(F.col(value), CELL_BITS)).otherwise(F.col("_own"))))
+    inside = ((F.col("_cell") == F.col("_key")) & (F.coalesce("_crowded", F.lit(False)) == F.col("_fine"))
+              & F.col(value).between(F.col("_from"), F.col("_to")))
+    return own.join(keyed, inside, "left").drop("_own", "_crowded", "_cell", "_key", "_fine", "_from", "_to")
+
+
+def disjoint_pieces(ranges: DataFrame, lo: str, hi: str, payload: list[str], tie: str) -> DataFrame:
+    """The ranges as pieces that don't overlap: ``_blk``, ``_from``, ``_to`` and ``_best``, the winner's payload.
+
+    A new piece can only begin where a range begins or after one ends, and the
+    winner at its first value wins the whole piece. To find it without comparing
+    all edges with all ranges, every range is split into at most 32 spans whose sizes
+    are powers of two and whose starts are multiples of them. A value lies in one
+    possible span of each size, so an edge needs 17 lookups.
     """
     first = F.shiftleft("_blk", BLOCK_BITS)
-    cut = (ranges.select(lo, hi, tie, *payload)
+    cut = (ranges.select(lo, hi, tie, *payload).where(F.col(lo) <= F.col(hi))
            .withColumn("_blk", F.explode(F.sequence(F.shiftright(F.col(lo), BLOCK_BITS),
                                                     F.shiftright(F.col(hi), BLOCK_BITS))))
            .withColumn("_lo", F.greatest(F.col(lo), first))
-           .withColumn("_hi", F.least(F.col(hi), first + (1 << BLOCK_BITS) - 1)))
-    edges = cut.select("_blk", F.explode(F.array(F.col("_lo"), F.col("_hi") + 1)).alias("_from")).distinct()
+           .withColumn("_end", F.least(F.col(hi) + 1, first + (1 << BLOCK_BITS))))
+    # Spans of each size that start or end the range where the next larger size can't.
+    spans = F.expr(f"""filter(transform(sequence(0, {BLOCK_BITS}), k -> struct(
+        k AS size, (_lo + shiftleft(1L, k) - 1) div shiftleft(1L, k) AS low, _end div shiftleft(1L, k) AS top)),
+        x -> x.low < x.top)""")
+    ends = F.flatten(F.transform(spans, lambda x: F.filter(F.array(
+        F.when((x["low"] % 2 == 1) | (x["size"] == BLOCK_BITS), F.struct(x["size"].alias("size"), x["low"].alias("span"))),
+        F.when((x["top"] % 2 == 1) & (x["low"] + x["low"] % 2 < x["top"]) & (x["size"] < BLOCK_BITS),
+               F.struct(x["size"].alias("size"), (x["top"] - 1).alias("span")))), lambda y: y.isNotNull())))
+    best = F.min(F.struct(F.col(tie).alias("_t"), *payload)).alias("_best")
+    winners = cut.withColumn("_s", F.explode(ends)).groupBy("_s.size", "_s.span").agg(best)
+    edges = cut.select("_blk", F.explode(F.array("_lo", "_end")).alias("_from")).distinct()
     next_edge = F.lead("_from").over(Window.partitionBy("_blk").orderBy("_from"))
-    pieces = (edges.withColumn("_to", next_edge - 1).join(cut, "_blk")
-              .where((F.col("_lo") <= F.col("_from")) & (F.col("_hi") >= F.col("_to")))
-              .groupBy("_blk", "_from", "_to")
-              .agg(F.min(F.struct(F.col(tie).alias("_t"), *payload)).alias("_best"))
-              .select("_blk", "_from", "_to", *[F.col(f"_best.{p}").alias(out_prefix + p) for p in payload]))
-    # Rows without a value are spread over keys that no block has.
-    apart = -1 - F.pmod(F.monotonically_increasing_id(), F.lit(997))
-    keyed = df.withColumn("_own", F.coalesce(F.shiftright(F.col(value), BLOCK_BITS), apart))
-    inside = (F.col("_own") == F.col("_blk")) & F.col(value).between(F.col("_from"), F.col("_to"))
-    return keyed.join(pieces, inside, "left").drop("_own", "_blk", "_from", "_to")
+    edges = edges.withColumn("_to", next_edge - 1).where("_to is not null")
+    looked_up = edges.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_BITS)))).withColumn(
+        "span", F.expr("_from div shiftleft(1L, size)"))
+    return looked_up.join(winners, ["size", "span"]).groupBy("_blk", "_from", "_to").agg(F.min("_best").alias("_best"))
 
 
 def nearest_point(df: DataFrame, lat: str, lon: str, places: DataFrame, key: str,
