@@ -46,8 +46,10 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 4000, size:
     dictionary helps the beginning of a frame most. Returns nothing when there
     is too little text to train one; frames are then compressed without it.
     """
-    picked = (texts_only(docs).select(F.xxhash64("doc_id").alias("order"), F.substring("text", 1, letters).alias("text"))
-              .orderBy("order", "text").limit(sample))
+    order = F.xxhash64("doc_id")
+    # Only hashes are sorted; texts are read once the least ones are known.
+    last = docs.select(order.alias("order")).orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    picked = texts_only(docs).where(order <= F.lit(last)).select(F.substring("text", 1, letters).alias("text")).limit(sample)
     texts = [r["text"] for r in picked.select("text").toLocalIterator()]
     encode = encoder(tokenizer).encode
     samples = [x for x in (_packed(encode(t)) for t in texts) if len(x) >= 8]
