@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ from tamis.session import stored, work_dir
 _MAGIC = b"TKZ1"
 _NO_ID = -2**63
 _MANIFEST = "part int, path string, documents bigint, ids bigint, start bigint"
-_READ = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_READ = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 4000, size: int = 65536,
@@ -135,35 +136,39 @@ def read_part(folder: str, name: str, trained: bytes) -> Iterator[tuple[int, byt
             at = end
 
 
-def read_token_files(manifest: DataFrame, folder: str, trained: bytes) -> DataFrame:
-    """Every document of the files: ``start`` counts the ids of all before it."""
+def read_token_files(manifest: DataFrame, folder: str, trained: bytes, keep_ids: bool = True) -> DataFrame:
+    """Every document of the files: ``start`` counts the ids of all before it.
+
+    Without ``keep_ids`` only their number and checksum leave the reading task.
+    """
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for name, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
                 rows, held = [], 0
                 for doc_id, ids in read_part(folder, name, trained):
-                    rows.append((doc_id, start, len(ids) // 4, ids))
+                    rows.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), ids if keep_ids else None))
                     start += len(ids) // 4
-                    held += len(ids)
+                    held += len(ids) if keep_ids else 100
                     if held > 4_000_000:
-                        yield _rows(rows)
+                        yield _rows(rows, keep_ids)
                         rows, held = [], 0
                 if rows:
-                    yield _rows(rows)
+                    yield _rows(rows, keep_ids)
 
     # A stated number of partitions keeps adaptive execution from merging these few small rows into one task.
-    return manifest.repartition(max(1, manifest.count()), "part").mapInArrow(read, _READ)
+    return manifest.repartition(max(1, manifest.count()), "part").mapInArrow(
+        read, f"{_READ}, ids binary" if keep_ids else _READ)
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    doc_id, start, n, ids = zip(*rows)
-    return pa.RecordBatch.from_pydict({"doc_id": pa.array([None if d == _NO_ID else d for d in doc_id], pa.int64()),
-                                       "start": start, "n_tokens": n, "ids": pa.array(ids, pa.binary())})
+def _rows(rows: list[tuple], keep_ids: bool) -> pa.RecordBatch:
+    doc_id, start, n, crc, ids = zip(*rows)
+    columns = {"doc_id": pa.array([None if d == _NO_ID else d for d in doc_id], pa.int64()),
+               "start": start, "n_tokens": n, "ids_crc32": crc}
+    return pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(ids, pa.binary())} if keep_ids else {}))
 
 
 def document_ids_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents to token files and lists what the files hold."""
     docs, place = documents(spark, folder), work_dir(spark, "token-files")
     manifest, trained = write_token_files(docs, place, default_tokenizer())
-    return (read_token_files(manifest, place, trained)
-            .withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return read_token_files(manifest, place, trained, keep_ids=False)

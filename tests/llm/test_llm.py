@@ -104,6 +104,8 @@ def test_token_files_round_trip(spark, odd, nothing):
     assert len(rows) == 11 and [r.start for r in rows] == list(np.cumsum([0] + [r.n_tokens for r in rows])[:-1])
     encode, end = encoder(default_tokenizer()).encode, np.uint32(2).tobytes()
     assert sorted(r.ids for r in rows) == sorted(encode(r.text or "") + end for r in odd.collect())
+    short = token_files.read_token_files(manifest, folder, trained, keep_ids=False)
+    assert sorted(r.ids_crc32 for r in short.collect()) == sorted(zlib.crc32(r.ids) for r in rows)
     empty, trained = token_files.write_token_files(nothing, folder, default_tokenizer())
     assert token_files.read_token_files(empty, folder, trained).count() == 0
 
