@@ -3,9 +3,11 @@
 A text is read as overlapping paragraphs of 50 words, whatever its line ends,
 since copied passages seldom begin where a line does. The MinHash signature of
 a paragraph is the least hash among its runs of 40 words. Copies of a paragraph
-have the same signature, so one band finds all of them. A match needs 50 equal
-words in a row: copies that were changed more often than that are not found,
-whatever the number of bands.
+have the same signature, so one band finds all of them.
+
+Edited copies are looked for among paragraphs that begin and end with a line, by
+MinHash bands over 5-word shingles and their exact Jaccard similarity. An edited
+copy in the middle of a line is only found by its stretches of 50 equal words.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tamis.llm.buckets import by_key, groups
 from tamis.llm.common import batches, documents, mix, run_hashes, signed, split_words, word_hashes
+from tamis.llm.paragraphs import near_paragraphs
 from tamis.operators.graph import connected_components
 from tamis.session import stored
 
@@ -165,8 +168,14 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
     return found.where("again is not null").unionByName(met)
 
 
+def all_repeats(docs: DataFrame, bands: int = 1) -> DataFrame:
+    """Equal stretches at any place, and near copies of paragraphs."""
+    equal = repeated_stretches(paragraph_signatures(docs, bands))
+    return equal.unionByName(near_paragraphs(docs))
+
+
 def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
-    """Every passage of 50 words or more that occurs more than once.
+    """Every passage of 50 words or more that occurs more than once, edited copies of paragraphs included.
 
     One row per passage: ``doc_id``, ``word_start``, ``word_end``, ``repeat``
     (false: the first occurrence, which should stay) and ``component_id``, the
@@ -175,7 +184,7 @@ def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
     fewer than 50 words, empty or missing ones and those without a ``doc_id``
     have no passages.
     """
-    found = repeated_stretches(paragraph_signatures(docs, bands))
+    found = all_repeats(docs, bands)
     found = (found.groupBy("doc_id", "word_start", "word_end", "key").agg(F.max("again").alias("repeat")))
     side = Window.partitionBy("doc_id", "repeat").orderBy("word_start", "word_end", "key")
     reach = F.max("word_end").over(side.rowsBetween(Window.unboundedPreceding, -1))
@@ -199,12 +208,14 @@ def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
     return repeats.unionByName(found.where("not repeat").join(wider, inside, "left_anti"))
 
 
-def without_repeats(docs: DataFrame, bands: int = 1) -> DataFrame:
+def without_repeats(docs: DataFrame, bands: int = 1, near: bool = False) -> DataFrame:
     """The texts without their repeated passages; first occurrences stay.
 
+    With ``near``, edited copies of paragraphs go too, which takes another search.
     All columns are kept. A text of which nothing is left is dropped.
     """
-    found = stored(repeated_stretches(paragraph_signatures(docs, bands)).where("again")
+    search = all_repeats(docs, bands) if near else repeated_stretches(paragraph_signatures(docs, bands))
+    found = stored(search.where("again")
                    .select("doc_id", "word_start", "word_end").distinct(), "repeats")
     spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("word_start", "word_end"))).alias("_spans"))
 

@@ -42,7 +42,13 @@ def test_only_whole_repeats_are_reported(spark):
         shared = words(rnd, 49 + (pair % 3 == 0) * rnd.randint(1, 40))
         for half in (0, 1):
             texts[2 * pair + half] = words(rnd, rnd.randint(0, 30)) + shared + words(rnd, rnd.randint(0, 30))
-    assert reported(spark, texts) == plain_repeats(texts)
+    expected = plain_repeats(texts)
+    for k in range(0, 1200, 2):
+        one, other = ({tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (texts[k], texts[k + 1]))
+        # Texts of one line that are near copies as a whole.
+        if min(len(texts[k]), len(texts[k + 1])) >= 50 and one != other and 100 * len(one & other) >= 80 * len(one | other):
+            expected[k + 1].update(range(len(texts[k + 1])))
+    assert reported(spark, texts) == expected
 
 
 def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
