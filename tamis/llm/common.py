@@ -15,6 +15,7 @@ from tamis.session import read_table, ship_package
 _MUL = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _SHIFT = np.uint64(33)
+_LETTERS = 4_000_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +88,19 @@ def batches(source: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.R
     for batch in source:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def text_chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of a batch, a few million letters at a time. Rows without either are left out."""
+    ids, texts, letters = [], [], 0
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        if doc_id is None or not text:
+            continue
+        ids.append(doc_id)
+        texts.append(text)
+        letters += len(text)
+        if letters > _LETTERS:
+            yield ids, texts
+            ids, texts, letters = [], [], 0
+    if ids:
+        yield ids, texts

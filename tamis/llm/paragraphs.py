@@ -2,25 +2,28 @@
 
 A paragraph begins where a line does and ends with the first line end after at
 least 50 words, so that copies begin and end alike whatever stands around them.
+Its words travel as 16-bit hashes, from which the shingle sets are compared. A
+changed word so passes for the old one in one of 65,536 cases.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamis.llm.common import batches, mix, run_hashes, signed, split_words, word_hashes
-from tamis.llm.set_join import similar_groups
+from tamis.llm.common import batches, mix, run_hashes, signed, text_chunks, word_hashes
+from tamis.llm.set_join import pairs_across
+from tamis.operators.graph import connected_components
 from tamis.session import stored
 
 PARAGRAPH, SHINGLE = 50, 5
 _ROWS = 2
+_PARITY = 256
 _PLACE = "named_struct('doc_id', doc_id, 'word_start', word_start, 'word_end', word_end)"
 
 
@@ -29,19 +32,22 @@ def bands_for(recall: float, similarity: float = 0.8, rows: int = _ROWS) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
-def cut_paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The text's shingles, and for each paragraph its first word, its end and a hash of all its shingles."""
-    lines = [line.split() for line in (text or "").encode("utf-8", "replace").lower().split(b"\n")]
-    ends = np.cumsum([len(line) for line in lines if line], dtype=np.int64)
-    if not len(ends) or ends[-1] < PARAGRAPH:
-        nothing = np.empty(0, np.int64)
-        return np.empty(0, np.uint64), nothing, nothing, np.empty(0, np.uint64)
-    starts = np.concatenate([[0], ends[:-1]])
-    starts = starts[starts + PARAGRAPH <= ends[-1]]
-    ends = ends[np.searchsorted(ends, starts + PARAGRAPH)]
-    shingles = run_hashes(word_hashes(list(chain.from_iterable(lines))), SHINGLE)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
-    return shingles, starts, ends, mix(sums[ends - SHINGLE + 1] - sums[starts])
+def cut_paragraphs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in a row; for each paragraph its text, the text's first word, its own and its end."""
+    words, ends, last = [], [], []
+    for text in texts:
+        for line in text.encode("utf-8", "replace").lower().split(b"\n"):
+            if found := line.split():
+                words += found
+                ends.append(len(words))
+        last.append(len(words))
+    ends, last = np.array(ends, np.int64), np.array(last, np.int64)
+    starts = np.concatenate([np.zeros(1, np.int64), ends])[:len(ends)]
+    own = np.searchsorted(last, starts, side="right")
+    whole = starts + PARAGRAPH <= last[own] if len(ends) else np.empty(0, bool)
+    starts, own = starts[whole], own[whole]
+    return (word_hashes(words), own, np.concatenate([np.zeros(1, np.int64), last])[own], starts,
+            ends[np.searchsorted(ends, starts + PARAGRAPH)])
 
 
 def _signatures(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: int) -> np.ndarray:
@@ -56,68 +62,107 @@ def _signatures(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, band
 
 
 def signed_paragraphs(docs: DataFrame, bands: int) -> DataFrame:
-    """Every paragraph with its place, the hash of its shingles and its band signatures."""
+    """Every paragraph with its place, a hash of its shingles, its band signatures and its words."""
     def sign(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(source, 1000):
-            found = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                shingles, starts, ends, whole = cut_paragraphs(text)
-                if len(starts) and doc_id is not None:
-                    found.append((np.full(len(starts), doc_id), starts, ends, whole,
-                                  _signatures(shingles, starts, ends, bands)))
-            if found:
-                ids, starts, ends, whole, keys = map(np.concatenate, zip(*found))
+            for ids, texts in text_chunks(batch):
+                words, own, first, starts, ends = cut_paragraphs(texts)
+                if not len(starts):
+                    continue
+                shingles = run_hashes(words, SHINGLE)
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
+                keys = _signatures(shingles, starts, ends, bands)
+                short = (words >> np.uint64(48)).astype("<u2").tobytes()
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids, "word_start": starts.astype(np.int32), "word_end": ends.astype(np.int32),
-                    "whole": signed(whole), **{f"band{k}": signed(keys[:, k]) for k in range(bands)}})
+                    "doc_id": np.array(ids, np.int64)[own], "word_start": (starts - first).astype(np.int32),
+                    "word_end": (ends - first).astype(np.int32),
+                    "whole": signed(mix(sums[ends - SHINGLE + 1] - sums[starts])),
+                    "bands": pa.FixedSizeListArray.from_arrays(pa.array(signed(keys.ravel())), bands).cast(pa.list_(pa.int64())),
+                    "words": pa.array([short[2 * a:2 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())})
 
-    columns = ", ".join(f"band{k} bigint" for k in range(bands))
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id bigint, word_start int, word_end int, whole bigint, {columns}")
+        sign, "doc_id bigint, word_start int, word_end int, whole bigint, bands array<bigint>, words binary")
 
 
-def _paragraph_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of the wanted paragraphs, each of which names a document that holds it."""
+def _shingle_sets(column: pa.Array) -> np.ndarray:
+    """Row number (upper 20 bits) and hash of all distinct shingles of the paragraphs, sorted."""
+    parts = column.to_pylist()
+    size = np.array([len(p) // 2 for p in parts], np.int64)
+    shingles = run_hashes(mix(np.frombuffer(b"".join(parts), "<u2").astype(np.uint64) + np.uint64(1)), SHINGLE)
+    row = np.repeat(np.arange(len(parts), dtype=np.uint64), size)
+    inside = np.arange(len(row)) <= np.repeat(np.cumsum(size) - SHINGLE, size)
+    return _distinct((row[inside] << np.uint64(44)) | (shingles[inside[:len(shingles)]] >> np.uint64(20)))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which takes many times longer on 64-bit hashes."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])]
+
+
+def _per_row(sets: np.ndarray, rows: int) -> np.ndarray:
+    return np.bincount((sets >> np.uint64(44)).astype(np.int64), minlength=rows)
+
+
+def near_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose shingle sets have a Jaccard similarity of at least 0.8."""
+    def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(source, 5000):
+            x, y = _shingle_sets(batch["x"]), _shingle_sets(batch["y"])
+            union = _per_row(_distinct(np.concatenate([x, y])), batch.num_rows)
+            both = _per_row(x, batch.num_rows) + _per_row(y, batch.num_rows) - union
+            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"]}).filter(pa.array(100 * both >= 80 * union))
+
+    return (pairs.join(texts.select(F.col("whole").alias("a"), F.col("words").alias("x")), "a")
+            .join(texts.select(F.col("whole").alias("b"), F.col("words").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
+
+
+def _sizes(texts: DataFrame) -> DataFrame:
+    """Size of each paragraph's shingle set, and for 256 cells whether an odd number of shingles falls into it."""
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(source, 200):
-            names, texts = [], []
-            for text, own in zip(batch["text"].to_pylist(), batch["own"].to_pylist()):
-                _, starts, ends, whole = cut_paragraphs(text)
-                words, whole = split_words(text), signed(whole)
-                for k in np.flatnonzero(np.isin(whole, own)):
-                    names.append(whole[k])
-                    texts.append(b" ".join(words[starts[k]:ends[k]]).decode())
-            if names:
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(names, pa.int64()), "text": texts})
-
-    lists = wanted.groupBy("doc_id").agg(F.collect_set("whole").alias("own"))
-    return (docs.select("doc_id", "text").join(lists, "doc_id").select("text", "own")
-            .mapInArrow(read, "doc_id bigint, text string").dropDuplicates(["doc_id"]))
+        for batch in batches(source, 5000):
+            sets = _shingle_sets(batch["words"])
+            cell = ((sets >> np.uint64(44)) * np.uint64(_PARITY) + sets % np.uint64(_PARITY)).astype(np.int64)
+            odd = np.bincount(cell, minlength=batch.num_rows * _PARITY).reshape(-1, _PARITY) & 1
+            yield pa.RecordBatch.from_pydict({
+                "node": batch["whole"], "size": _per_row(sets, batch.num_rows).astype(np.int32),
+                "parity": pa.array([p.tobytes() for p in np.packbits(odd.astype(bool), axis=1)], pa.binary())})
+
+    return texts.select("whole", "words").mapInArrow(read, "node bigint, size int, parity binary")
 
 
 def near_paragraphs(docs: DataFrame, recall: float = 0.98) -> DataFrame:
     """Paragraphs that have near copies: a Jaccard similarity of at least 0.8 over 5-word shingles.
 
     Equal paragraphs count as one while near ones are looked for. Those that
-    share a band signature with another one go on to an exact comparison, which
-    never forms all pairs of a common signature. Returns ``key`` (one per
-    component of near copies), ``doc_id``, ``word_start``, ``word_end`` and
-    ``again``, false for the first of a component and for what overlaps it.
-    Missing texts, those of fewer than 50 words and rows without a ``doc_id``
-    have no paragraphs.
+    share a band signature are first compared with one of them, which joins most
+    groups of copies; what then still meets across groups is compared pair by
+    pair. Returns ``key`` (one per component of near copies), ``doc_id``,
+    ``word_start``, ``word_end`` and ``again``, false for the first of a
+    component and for what overlaps it. Missing texts, those of fewer than 50
+    words and rows without a ``doc_id`` have no paragraphs.
     """
-    bands = bands_for(recall)
-    places = stored(signed_paragraphs(docs, bands), "paragraphs")
-    keys = F.explode(F.array(*[F.struct(F.lit(k).alias("band"), F.col(f"band{k}").alias("key")) for k in range(bands)]))
-    signatures = places.select("whole", keys.alias("at")).select("at.band", "at.key", "whole")
-    shared = (signatures.groupBy("band", "key").agg(F.min("whole").alias("least"), F.max("whole").alias("most"))
-              .where("least <> most"))
-    names = signatures.join(shared, ["band", "key"], "left_semi").select("whole").distinct()
-    wanted = places.join(names, "whole").groupBy("whole").agg(F.min("doc_id").alias("doc_id"))
-    alike = stored(similar_groups(stored(_paragraph_texts(docs, wanted), "paragraph-texts"))
-                   .select(F.col("doc_id").alias("whole"), F.col("component_id").alias("key")), "paragraph-groups")
-    groups = alike.join(alike.where("whole <> key").select("key").distinct(), "key")
-    found = places.join(groups, "whole").select("key", "doc_id", "word_start", "word_end")
+    places = stored(signed_paragraphs(docs, bands_for(recall)), "paragraphs")
+    keys = places.select("whole", F.explode("bands").alias("key"))
+    centres = (keys.groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("most"))
+               .where("a <> most").select("key", "a"))
+    met = stored(keys.join(centres, "key").select("key", "a", F.col("whole").alias("b")).distinct(), "met")
+    texts = stored(places.select("whole", "words").join(met.select(F.col("b").alias("whole")).distinct(), "whole", "left_semi")
+                   .dropDuplicates(["whole"]), "paragraph-words")
+    stars = met.where("a <> b").select("a", "b").distinct()
+    links = stored(near_pairs(stars, texts), "near")
+    groups = stored(connected_components(links), "near-groups")
+
+    members = met.select("key", F.col("b").alias("node")).join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    members = stored(members.join(mixed.select("key"), "key"), "mixed")
+    sizes = stored(_sizes(texts.join(members.select(F.col("node").alias("whole")).distinct(), "whole", "left_semi")), "sizes")
+    members = members.join(sizes.select("node", "size"), "node").withColumn("reach", F.col("size"))
+    more = stored(near_pairs(pairs_across(members, sizes), texts), "more")
+    alike = connected_components(links.unionByName(more)).select(F.col("node").alias("whole"), F.col("component").alias("key"))
+    found = stored(places.join(alike, "whole").select("key", "doc_id", "word_start", "word_end"), "near-places")
     firsts = found.groupBy("key").agg(F.min(F.expr(_PLACE)).alias("first"))
     again = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("word_start") >= F.col("first.word_end"))
     return found.join(firsts, "key").select("key", "doc_id", "word_start", "word_end", again.alias("again"))

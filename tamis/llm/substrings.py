@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.buckets import by_key, groups
-from tamis.llm.common import batches, documents, mix, run_hashes, signed, split_words, word_hashes
+from tamis.llm.common import batches, documents, mix, run_hashes, signed, split_words, text_chunks, word_hashes
 from tamis.llm.paragraphs import near_paragraphs
 from tamis.operators.graph import connected_components
 from tamis.session import stored
@@ -35,25 +36,29 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _FOUND = "key bigint, doc_id bigint, word_start int, word_end int, again boolean"
 
 
-def _least_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _least_runs(runs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the least run of each paragraph, every place once.
 
-    Also the fewest and the most words that stand before the run in the
-    paragraphs it signs.
+    ``starts`` has the first words of all paragraphs, in order. Also the fewest
+    and the most words that stand before the run in the paragraphs it signs.
     """
     windows = np.lib.stride_tricks.sliding_window_view(runs, _SLACK + 1)
-    at, start, count = np.unique(windows.argmin(axis=1) + np.arange(len(windows)),
-                                 return_index=True, return_counts=True)
-    return at, at - (start + count - 1), at - start
+    at = windows.argmin(axis=1)[starts] + starts
+    first = np.flatnonzero(np.concatenate([np.ones(1, bool), at[1:] != at[:-1]]))
+    last = np.append(first[1:], len(at)) - 1
+    return at[first], at[first] - starts[last], at[first] - starts[first]
 
 
-def _packed(bits: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
-    """Twelve bits of each of the ten words that follow (or, backwards, precede) a place, five words to a number."""
-    out = np.zeros((len(at), _SLACK // _EACH), np.int64)
+def _packed(bits: np.ndarray, at: np.ndarray, step: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Twelve bits of each of the ten words that follow (or, backwards, precede) a place, five words to a number.
+
+    Words before ``low`` or from ``high`` on belong to other texts and count as none.
+    """
+    out = np.zeros((_SLACK // _EACH, len(at)), np.int64)
     for k in range(_SLACK):
         place = at + step * k
-        inside = (place >= 0) & (place < len(bits))
-        out[:, k // _EACH] |= np.where(inside, bits[np.clip(place, 0, len(bits) - 1)], 0) << (_BITS * (k % _EACH))
+        inside = (place >= low) & (place < high)
+        out[k // _EACH] |= np.where(inside, bits[np.clip(place, 0, len(bits) - 1)], 0) << (_BITS * (k % _EACH))
     return out
 
 
@@ -61,28 +66,25 @@ def paragraph_signatures(docs: DataFrame, bands: int = 1) -> DataFrame:
     """One row for each run that signs a paragraph: its place and a trace of its surroundings."""
     def sign(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(source, 1000):
-            keys, ids, places, before, after, fewest, most = [], [], [], [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                words = word_hashes(split_words(text))
-                if len(words) < PARAGRAPH or doc_id is None:
+            for ids, texts in text_chunks(batch):
+                words = [split_words(text) for text in texts]
+                size = np.array([len(w) for w in words], np.int64)
+                ends = np.cumsum(size)
+                if size.max() < PARAGRAPH:
                     continue
+                # The first words of all paragraphs, text by text.
+                starts = np.flatnonzero(np.arange(ends[-1]) + PARAGRAPH <= np.repeat(ends, size))
+                words = word_hashes(list(chain.from_iterable(words)))
                 runs, bits = run_hashes(words, _RUN), (words % np.uint64((1 << _BITS) - 1)).astype(np.int64) + 1
                 for band in range(bands):
-                    own = mix(runs + np.uint64(band)) if band else runs
-                    at, few, many = _least_runs(own)
-                    keys.append(own[at])
-                    ids.append(np.full(len(at), doc_id))
-                    places.append(at)
-                    before.append(_packed(bits, at - 1, -1))
-                    after.append(_packed(bits, at + _RUN, 1))
-                    fewest.append(few)
-                    most.append(many)
-            if keys:
-                yield pa.RecordBatch.from_pydict({
-                    "key": signed(np.concatenate(keys)), "doc_id": np.concatenate(ids),
-                    "at": np.concatenate(places).astype(np.int32),
-                    **dict(zip(_SIDES, np.hstack([np.concatenate(before), np.concatenate(after)]).T.copy())), "fewest": np.concatenate(fewest).astype(np.int8),
-                    "most": np.concatenate(most).astype(np.int8)})
+                    keys = mix(runs + np.uint64(band)) if band else runs
+                    at, fewest, most = _least_runs(keys, starts)
+                    text = np.searchsorted(ends, at, side="right")
+                    low, high = (ends - size)[text], ends[text]
+                    sides = [*_packed(bits, at - 1, -1, low, high), *_packed(bits, at + _RUN, 1, low, high)]
+                    yield pa.RecordBatch.from_pydict({
+                        "key": signed(keys[at]), "doc_id": np.array(ids, np.int64)[text], "at": (at - low).astype(np.int32),
+                        **dict(zip(_SIDES, sides)), "fewest": fewest.astype(np.int8), "most": most.astype(np.int8)})
 
     return docs.select("doc_id", "text").mapInArrow(
         sign, f"key bigint, doc_id bigint, at int, {', '.join(f'{c} bigint' for c in _SIDES)}, fewest tinyint, most tinyint")
