@@ -40,12 +40,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that already stand elsewhere.
+    """Documents without passages that already stand elsewhere, be it with a few edits.
 
     A document without an id has no passages and stays as it is.
     """
     ship_package(spark)
-    out = without_repeats(docs)
+    out = without_repeats(docs, near=True)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -61,3 +61,12 @@ def test_the_whole_pipeline_packs_what_is_left(spark, folder):
     assert ids(packed) == kept
     assert packed.where("piece = 0 and doc_id is null").count() == 2
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_edited_copies_of_a_passage_are_removed(spark):
+    rnd = random.Random(12)
+    passage, own = rnd.choices(WORDS, k=60), [prose(rnd, 55) for _ in range(2)]
+    texts = [own[k] + "\n" + " ".join(passage[:29] + [f"edit{k}"] + passage[30:]) for k in range(2)]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
+    left = {r.doc_id: (r.text.strip(), r.n_chars) for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    assert left == {0: (texts[0], len(texts[0])), 1: (own[1], len(own[1]) + 1)}
