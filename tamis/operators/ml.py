@@ -203,6 +203,17 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
 
+def spread_rows(data: DataFrame, megabytes: int = 100, col: str = "features") -> DataFrame:
+    """Training rows in partitions of bounded size.
+
+    A forest keeps four bytes per row and feature and reads them again for every
+    level of its trees, so a partition that is small as a file may be large there.
+    """
+    first = data.select(col).first()
+    parts = -(-data.count() * first[0].size * 4 // (megabytes * 1_000_000)) if first else 0
+    return data.repartition(parts) if parts > data.rdd.getNumPartitions() else data
+
+
 def holdout_errors(estimator, grid: list[dict], train: DataFrame, key: str,
                    learn: Callable[[DataFrame], PipelineModel] | None = None,
                    ratio: float = 0.7, seed: int = 7, threads: int = 4) -> list[float]:
@@ -218,7 +229,7 @@ def holdout_errors(estimator, grid: list[dict], train: DataFrame, key: str,
         return [math.inf] * len(grid)
     if learn:
         features = learn(fit)
-        fit, held = (cut_lineage(features.transform(side).select("features", "label")) for side in (fit, held))
+        fit, held = (cut_lineage(spread_rows(features.transform(side).select("features", "label"))) for side in (fit, held))
     models = estimator.fitMultiple(fit, grid)
 
     def error(_) -> tuple[int, float]:

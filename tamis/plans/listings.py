@@ -267,7 +267,7 @@ def labelled(rows: DataFrame, label: str) -> DataFrame:
 def fit_model(train: DataFrame, numeric: list[str], estimator, params: dict | None = None, **features) -> PipelineModel:
     """Features and model in one, fitted on ``train``, so that it scores prepared listings as they are."""
     learned = M.fit_features(train, CATEGORICAL, numeric, **features)
-    model = estimator.fit(learned.transform(train).select("features", "label"), params or {})
+    model = estimator.fit(M.spread_rows(learned.transform(train).select("features", "label")), params or {})
     return PipelineModel([learned, model])
 
 
