@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def by_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -36,3 +37,30 @@ def groups(source: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[dict[st
         yield columns, first, fresh
         ends = sorted({int(first[-1]), len(keys) - 1})
         held = {name: values[ends] for name, values in columns.items()}
+
+
+def whole_groups(source: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by key, in batches that cut no group."""
+    held = None
+    for batch in source:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        keys = held[key].to_numpy()
+        if len(keys) and keys[0] != keys[-1]:
+            whole = int(np.flatnonzero(keys != keys[-1])[-1]) + 1
+            yield held.slice(0, whole)
+            held = held.slice(whole)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def in_cells(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt to cells of bounded size in which every two rows of a ``key`` meet.
+
+    Each key is cut into as many blocks as its rows say in ``blocks``, and every
+    two blocks have a cell of their own. Rows of the same ``side`` have met in
+    another cell, unless it is -1.
+    """
+    return (rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+                    F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"), *columns))

@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamis.llm.buckets import in_cells, whole_groups
 from tamis.llm.common import batches, mix, run_hashes, signed, text_chunks, word_hashes
-from tamis.llm.set_join import pairs_across
 from tamis.operators.graph import connected_components
 from tamis.session import stored
 
 PARAGRAPH, SHINGLE = 50, 5
 _ROWS = 2
-_PARITY = 256
+_PARITY = 512
+_BUCKET = 1024
 _PLACE = "named_struct('doc_id', doc_id, 'word_start', word_start, 'word_end', word_end)"
 
 
@@ -118,18 +119,72 @@ def near_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _sizes(texts: DataFrame) -> DataFrame:
-    """Size of each paragraph's shingle set, and for 256 cells whether an odd number of shingles falls into it."""
-    def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(source, 5000):
-            sets = _shingle_sets(batch["words"])
-            cell = ((sets >> np.uint64(44)) * np.uint64(_PARITY) + sets % np.uint64(_PARITY)).astype(np.int64)
-            odd = np.bincount(cell, minlength=batch.num_rows * _PARITY).reshape(-1, _PARITY) & 1
-            yield pa.RecordBatch.from_pydict({
-                "node": batch["whole"], "size": _per_row(sets, batch.num_rows).astype(np.int32),
-                "parity": pa.array([p.tobytes() for p in np.packbits(odd.astype(bool), axis=1)], pa.binary())})
+def _shared(sets: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets of two rows have in common, for each pair of rows."""
+    starts, both = np.cumsum(size) - size, []
+    for rows in (a, b):
+        ends = np.cumsum(size[rows])
+        at = np.arange(ends[-1]) + np.repeat(starts[rows] - ends + size[rows], size[rows])
+        pair = np.repeat(np.arange(len(rows), dtype=np.uint64), size[rows])
+        both.append((pair << np.uint64(44)) | (sets[at] & np.uint64((1 << 44) - 1)))
+    found = np.sort(np.concatenate(both))
+    return _per_row(found[1:][found[1:] == found[:-1]], len(a))
+
+
+def _cell_links(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Near pairs that join the components of rows in the same cell; rows are sorted by cell.
+
+    A pair is only compared while nothing has joined its components, so there
+    are fewer links than rows. Sets whose parities differ in n places differ in
+    n shingles at least, which spares most pairs that are not near.
+    """
+    cell, side, node, component = (rows[name].to_numpy() for name in ("cell", "side", "node", "component"))
+    sets = _shingle_sets(rows["words"])
+    size, group = _per_row(sets, len(cell)), np.unique(component, return_inverse=True)[1]
+    place = ((sets >> np.uint64(44)) * np.uint64(_PARITY) + sets % np.uint64(_PARITY)).astype(np.int64)
+    odd = (np.bincount(place, minlength=len(cell) * _PARITY).reshape(-1, _PARITY) & 1).astype(bool)
+    parity = np.packbits(odd, axis=1).view(np.uint64)
+    x, step, links = np.arange(len(cell)), 0, []
+    while len(x):
+        step += 1
+        x = x[x + step < len(cell)]
+        x = x[cell[x] == cell[x + step]]
+        y = x + step
+        open_ = ((group[x] != group[y]) & ((side[x] != side[y]) | (side[x] < 0))
+                 & (5 * np.minimum(size[x], size[y]) >= 4 * np.maximum(size[x], size[y])))
+        a, b = x[open_], y[open_]
+        alike = 9 * np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64) <= size[a] + size[b]
+        a, b = a[alike], b[alike]
+        if not len(a):
+            continue
+        both = _shared(sets, size, a, b)
+        near = 100 * both >= 80 * (size[a] + size[b] - both)
+        for one, other in zip(a[near].tolist(), b[near].tolist()):
+            if group[one] != group[other]:
+                group[group == group[other]] = group[one]
+                links.append((one, other))
+    a, b = node[np.array(links, np.int64).reshape(-1, 2)].T
+    return pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Near pairs ``a``, ``b`` that join different components which share a key.
+
+    ``members`` has ``key``, ``node`` and ``component``. All pairs of a key count,
+    but what is joined already is not compared again, so a large group of near
+    copies gives links in proportion to its size. Keys of two nodes are left out:
+    their one pair is known.
+    """
+    buckets = (members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
+               .where("x <> y and n > 2").select("key", F.ceil(F.col("n") / _BUCKET).cast("int").alias("blocks")))
+    rows = (in_cells(members.join(buckets, "key"), "node", "component")
+            .join(texts.select(F.col("whole").alias("node"), "words"), "node"))
+
+    def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_cell_links, whole_groups(source, "cell"))
 
-    return texts.select("whole", "words").mapInArrow(read, "node bigint, size int, parity binary")
+    return (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "side", "node", "component", "words")
+            .mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
 def near_paragraphs(docs: DataFrame, recall: float = 0.98) -> DataFrame:
@@ -137,8 +192,8 @@ def near_paragraphs(docs: DataFrame, recall: float = 0.98) -> DataFrame:
 
     Equal paragraphs count as one while near ones are looked for. Those that
     share a band signature are first compared with one of them, which joins most
-    groups of copies; what then still meets across groups is compared pair by
-    pair. Returns ``key`` (one per component of near copies), ``doc_id``,
+    groups of copies; what then still meets across groups is compared until it is
+    joined. Returns ``key`` (one per component of near copies), ``doc_id``,
     ``word_start``, ``word_end`` and ``again``, false for the first of a
     component and for what overlaps it. Missing texts, those of fewer than 50
     words and rows without a ``doc_id`` have no paragraphs.
@@ -156,11 +211,7 @@ def near_paragraphs(docs: DataFrame, recall: float = 0.98) -> DataFrame:
 
     members = met.select("key", F.col("b").alias("node")).join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    members = stored(members.join(mixed.select("key"), "key"), "mixed")
-    sizes = stored(_sizes(texts.join(members.select(F.col("node").alias("whole")).distinct(), "whole", "left_semi")), "sizes")
-    members = members.join(sizes.select("node", "size"), "node").withColumn("reach", F.col("size"))
-    more = stored(near_pairs(pairs_across(members, sizes), texts), "more")
+    more = stored(links_across(members, texts), "more")
     alike = connected_components(links.unionByName(more)).select(F.col("node").alias("whole"), F.col("component").alias("key"))
     found = stored(places.join(alike, "whole").select("key", "doc_id", "word_start", "word_end"), "near-places")
     firsts = found.groupBy("key").agg(F.min(F.expr(_PLACE)).alias("first"))

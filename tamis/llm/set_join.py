@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.llm.buckets import by_key, groups
+from tamis.llm.buckets import by_key, groups, in_cells, whole_groups
 from tamis.llm.common import batches, documents, mix, shingle_hashes, signed
 from tamis.operators.graph import connected_components
 from tamis.session import stored
@@ -180,25 +180,12 @@ def pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
     buckets = (members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                           F.min("size").alias("least"), F.count(F.lit(1)).alias("n"))
                .where("x <> y").select("key", "least", F.ceil(F.col("n") / _BUCKET).cast("int").alias("blocks")))
-    rows = (members.join(buckets, "key").where("9 * reach >= 4 * (size + greatest(least, 0.8 * size))")
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-                    F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"),
-                    "node", "size", "reach", "component")
-            .join(sets.select("node", "parity"), "node"))
+    able = members.join(buckets, "key").where("9 * reach >= 4 * (size + greatest(least, 0.8 * size))")
+    rows = in_cells(able, "node", "size", "reach", "component").join(sets.select("node", "parity"), "node")
 
     def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in source:
-            held = batch if held is None else pa.concat_batches([held, batch])
-            cells = held["cell"].to_numpy()
-            if len(cells) and cells[0] != cells[-1]:
-                whole = int(np.flatnonzero(cells != cells[-1])[-1]) + 1
-                yield from _cell_pairs(held.slice(0, whole))
-                held = held.slice(whole)
-        if held is not None:
-            yield from _cell_pairs(held)
+        for cells in whole_groups(source, "cell"):
+            yield from _cell_pairs(cells)
 
     return (rows.repartition("cell").sortWithinPartitions("cell").select(*rows.columns)
             .mapInArrow(compare, "a bigint, b bigint").distinct())

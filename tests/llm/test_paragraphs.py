@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tamis.llm.paragraphs import bands_for, near_paragraphs
+from tamis.llm.paragraphs import bands_for, links_across, near_paragraphs, signed_paragraphs
 from tamis.llm.substrings import repeated_passages, without_repeats
+from tamis.operators.graph import connected_components
 from tamis.session import ship_package
 
 WORDS = [f"w{k}" for k in range(5000)]
@@ -86,6 +87,20 @@ def test_odd_rows_and_hot_paragraphs(spark):
     assert near_paragraphs(docs.limit(0)).count() == 0
 
 
+def test_a_large_group_gives_fewer_links_than_members(spark):
+    rnd = random.Random(11)
+    # The first 1,500 are all near each other and fill two blocks; the others stand alone.
+    hot = prose(rnd, 200)
+    texts = {k: " ".join(edited(rnd, hot, [k % 200])) for k in range(1500)} | {k: " ".join(prose(rnd, 60)) for k in range(1500, 1600)}
+    signed = signed_paragraphs(table(spark, texts), 1).cache()
+    members = signed.selectExpr("1L as key", "whole as node", "whole as component").distinct()
+    n, links = signed.where("doc_id < 1500").select("whole").distinct().count(), links_across(members, signed.select("whole", "words"))
+    joined = connected_components(links)
+    # Each of the three cells in which two blocks meet joins its rows once.
+    assert n - 1 <= links.count() < 3 * n
+    assert joined.count() == n and joined.select("component").distinct().count() == 1
+
+
 def test_bands_reach_the_recall_asked_for():
     for recall in (0.5, 0.9, 0.98, 0.999):
         bands = bands_for(recall)
