@@ -16,7 +16,7 @@ from tamis.llm.set_join import similar_groups
 from tamis.llm.substrings import without_repeats
 from tamis.llm.tokens import default_tokenizer
 from tamis.llm.toxicity import score_toxicity, training_labels
-from tamis.session import read_table, ship_package, stored
+from tamis.session import discard, read_table, ship_package, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -75,5 +75,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        before, docs = docs, stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        discard(before)
     return docs

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tamis.llm.buckets import in_cells, whole_groups
 from tamis.llm.common import batches, mix, run_hashes, signed, text_chunks, word_hashes
 from tamis.operators.graph import connected_components
-from tamis.session import stored
+from tamis.session import discard, stored
 
 PARAGRAPH, SHINGLE = 50, 5
 _ROWS = 2
@@ -205,6 +205,8 @@ def near_paragraphs(docs: DataFrame, recall: float = 0.98) -> DataFrame:
     met = stored(keys.join(centres, "key").select("key", "a", F.col("whole").alias("b")).distinct(), "met")
     texts = stored(places.select("whole", "words").join(met.select(F.col("b").alias("whole")).distinct(), "whole", "left_semi")
                    .dropDuplicates(["whole"]), "paragraph-words")
+    spots = stored(places.select("whole", "doc_id", "word_start", "word_end"), "paragraph-places")
+    discard(places)
     stars = met.where("a <> b").select("a", "b").distinct()
     links = stored(near_pairs(stars, texts), "near")
     groups = stored(connected_components(links), "near-groups")
@@ -212,8 +214,10 @@ def near_paragraphs(docs: DataFrame, recall: float = 0.98) -> DataFrame:
     members = met.select("key", F.col("b").alias("node")).join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     more = stored(links_across(members, texts), "more")
+    discard(met, texts, groups)
     alike = connected_components(links.unionByName(more)).select(F.col("node").alias("whole"), F.col("component").alias("key"))
-    found = stored(places.join(alike, "whole").select("key", "doc_id", "word_start", "word_end"), "near-places")
+    found = stored(spots.join(alike, "whole").select("key", "doc_id", "word_start", "word_end"), "near-places")
+    discard(spots, links, more)
     firsts = found.groupBy("key").agg(F.min(F.expr(_PLACE)).alias("first"))
     again = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("word_start") >= F.col("first.word_end"))
     return found.join(firsts, "key").select("key", "doc_id", "word_start", "word_end", again.alias("again"))

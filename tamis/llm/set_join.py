@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tamis.llm.buckets import by_key, groups, in_cells, whole_groups
 from tamis.llm.common import batches, documents, mix, shingle_hashes, signed
 from tamis.operators.graph import connected_components
-from tamis.session import stored
+from tamis.session import discard, stored
 
 _CELLS = 1 << 18
 _BLOCK = 1 << 12
@@ -257,7 +257,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                    .mapInArrow(sets, "node bigint, found binary"), "sets")
     both = (pairs.join(found.select(F.col("node").alias("a"), F.col("found").alias("x")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("found").alias("y")), "b"))
-    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "similar")
+    similar = stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "similar")
+    discard(found)
+    return similar
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -287,10 +289,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     members = met.where("many").join(groups_of, "node", "left").select(
         "key", "node", "size", "reach", F.coalesce("component", "node").alias("component"))
     rest = pairs_across(members, sets).join(stars, ["a", "b"], "left_anti")
-    more = similar_pairs(stored(rest, "rest"), texts)
+    rest = stored(rest, "rest")
+    discard(met, stars, groups_of)
+    more = similar_pairs(rest, texts)
     final = connected_components(links.unionByName(more))
+    marks = stored(features.select("doc_id", "size", "mark"), "marks")
+    discard(rest, links, more, features)
     classes = classes.join(final, "node", "left").select("size", "mark", F.coalesce("component", "node").alias("component"))
-    return (features.select("doc_id", "size", "mark").join(classes, ["size", "mark"], "left")
+    return (marks.join(classes, ["size", "mark"], "left")
             .select("doc_id", F.col("size").cast("bigint").alias("n_shingles"),
                     F.coalesce("component", "doc_id").alias("component_id")))
 

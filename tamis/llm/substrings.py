@@ -25,7 +25,7 @@ from tamis.llm.buckets import by_key, groups
 from tamis.llm.common import batches, documents, mix, run_hashes, signed, split_words, text_chunks, word_hashes
 from tamis.llm.paragraphs import near_paragraphs
 from tamis.operators.graph import connected_components
-from tamis.session import stored
+from tamis.session import discard, stored
 
 PARAGRAPH = 50
 _RUN = 40
@@ -142,9 +142,10 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
             if fresh == 2:
                 repeats[1] = last_is_repeat
             partners, compared = [], []
-            for other in (first[rows], rows - 1):
+            for other, new in ((first[rows], True), (rows - 1, first[rows] != rows - 1)):
                 # A paragraph that overlaps its equal is no repeat of it.
-                apart = (columns["doc_id"][rows] != columns["doc_id"][other]) | (columns["at"][rows] - columns["at"][other] >= PARAGRAPH)
+                apart = new & ((columns["doc_id"][rows] != columns["doc_id"][other])
+                               | (columns["at"][rows] - columns["at"][other] >= PARAGRAPH))
                 left = np.where(apart, _alike(columns, "before", rows, other), 0)
                 right = np.where(apart, _alike(columns, "after", rows, other), 0)
                 compared.append((left, right))
@@ -167,13 +168,9 @@ def repeated_stretches(signatures: DataFrame) -> DataFrame:
     firsts = left.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("word_start") - F.col("first.word_start") >= PARAGRAPH)
     met = left.join(firsts, "key").withColumn("again", apart).where(apart | (place == F.col("first"))).select(*found.columns)
-    return found.where("again is not null").unionByName(met)
-
-
-def all_repeats(docs: DataFrame, bands: int = 1) -> DataFrame:
-    """Equal stretches at any place, and near copies of paragraphs."""
-    equal = repeated_stretches(paragraph_signatures(docs, bands))
-    return equal.unionByName(near_paragraphs(docs))
+    repeated = stored(found.where("again is not null").unionByName(met), "repeated-stretches")
+    discard(found)
+    return repeated
 
 
 def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
@@ -186,14 +183,16 @@ def repeated_passages(docs: DataFrame, bands: int = 1) -> DataFrame:
     fewer than 50 words, empty or missing ones and those without a ``doc_id``
     have no passages.
     """
-    found = all_repeats(docs, bands)
-    found = (found.groupBy("doc_id", "word_start", "word_end", "key").agg(F.max("again").alias("repeat")))
+    equal = repeated_stretches(paragraph_signatures(docs, bands))
+    found = (equal.unionByName(near_paragraphs(docs))
+             .groupBy("doc_id", "word_start", "word_end", "key").agg(F.max("again").alias("repeat")))
     side = Window.partitionBy("doc_id", "repeat").orderBy("word_start", "word_end", "key")
     reach = F.max("word_end").over(side.rowsBetween(Window.unboundedPreceding, -1))
     opened = found.withColumn("opens", F.when(F.col("word_start") <= reach, 0).otherwise(1))
     merged = stored(opened.withColumn("nth", F.sum("opens").over(side.rowsBetween(Window.unboundedPreceding, 0)))
                     .select("doc_id", "repeat", "nth", "word_start", "word_end", "key",
                             F.xxhash64("doc_id", "repeat", "nth").alias("passage")), "passages")
+    discard(equal)
     ties = merged.groupBy("key").agg(F.min("passage").alias("b"))
     links = merged.select("key", F.col("passage").alias("a")).distinct().join(ties, "key").select("a", "b")
     passages = merged.groupBy("passage", "doc_id", "repeat").agg(
@@ -216,9 +215,11 @@ def without_repeats(docs: DataFrame, bands: int = 1, near: bool = False) -> Data
     With ``near``, edited copies of paragraphs go too, which takes another search.
     All columns are kept. A text of which nothing is left is dropped.
     """
-    search = all_repeats(docs, bands) if near else repeated_stretches(paragraph_signatures(docs, bands))
+    equal = repeated_stretches(paragraph_signatures(docs, bands))
+    search = equal.unionByName(near_paragraphs(docs)) if near else equal
     found = stored(search.where("again")
                    .select("doc_id", "word_start", "word_end").distinct(), "repeats")
+    discard(equal)
     spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("word_start", "word_end"))).alias("_spans"))
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

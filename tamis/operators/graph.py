@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.operators.ordering import top_k_per_group
-from tamis.session import cut_lineage, stored
+from tamis.session import cut_lineage, discard, stored
 
 
 def distinct_edges(follows: DataFrame, src: str = "user_from", dst: str = "user_to") -> DataFrame:
@@ -165,7 +165,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))))
-        tied = stored(small.distinct(), "links")
+        last, tied = tied, stored(small.distinct(), "links")
+        discard(last)
 
 
 def shared_value_groups(rows: DataFrame, key: str, values: list[Column]) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tamis.session import checkpoint_dir
 
 WORDS = [f"w{k}" for k in range(4000)]
 
@@ -68,5 +70,10 @@ def test_edited_copies_of_a_passage_are_removed(spark):
     passage, own = rnd.choices(WORDS, k=60), [prose(rnd, 55) for _ in range(2)]
     texts = [own[k] + "\n" + " ".join(passage[:29] + [f"edit{k}"] + passage[30:]) for k in range(2)]
     docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
-    left = {r.doc_id: (r.text.strip(), r.n_chars) for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    work = f"{checkpoint_dir(spark)}/tamis-work"
+    before = set(os.listdir(work)) if os.path.isdir(work) else set()
+    result = corpus_pipeline.drop_repeats(spark, docs, "")
+    # The tables of the search are gone before the result is read.
+    assert {name.rpartition("-")[0] for name in set(os.listdir(work)) - before} == {"repeats", "near-places", "links"}
+    left = {r.doc_id: (r.text.strip(), r.n_chars) for r in result.collect()}
     assert left == {0: (texts[0], len(texts[0])), 1: (own[1], len(own[1]) + 1)}
